@@ -74,32 +74,27 @@ def exact_quantiles(
 
     side = F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0)
     counted = (
-        vals.join(brackets.select(*keys, "quantile", "lo", "hi"), keys)
-        .select(*keys, "quantile", side.alias("side"), F.when(side == 0, F.col("v")).alias("bv"))
-        .groupBy(*keys, "quantile", "side", "bv")
-        .agg(F.count(F.lit(1)).alias("c"))
+        vals.join(brackets, keys)
+        .select(*keys, "n", "quantile", side.alias("side"), F.when(side == 0, F.col("v")).alias("bv"))
         .where(F.col("side") <= 0)
+        .groupBy(*keys, "n", "quantile", "side", "bv")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    below = counted.where(F.col("side") == -1).select(*keys, "quantile", F.col("c").alias("below"))
-    inside = counted.where(F.col("side") == 0).drop("side")
-    inside = inside.join(below, [*keys, "quantile"], "left").withColumn(
-        "end",
-        F.coalesce(F.col("below"), F.lit(0))
-        + F.sum("c").over(Window.partitionBy(*keys, "quantile").orderBy("bv").rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    # Value at rank r (0-based): the bracket value whose rank range [end - c, end) holds r.
-    targets = brackets.select(*keys, "quantile", "n").withColumn("pos", F.col("quantile") * (F.col("n") - 1))
-    targets = (
-        targets.withColumn("r_lo", F.floor("pos").cast("bigint"))
-        .withColumn("r_hi", F.least(F.col("r_lo") + 1, F.col("n") - 1))
-        .withColumn("frac", F.col("pos") - F.col("r_lo"))
-    )
-    joined = targets.join(inside, [*keys, "quantile"])
-    hit_lo = (F.col("r_lo") >= F.col("end") - F.col("c")) & (F.col("r_lo") < F.col("end"))
-    hit_hi = (F.col("r_hi") >= F.col("end") - F.col("c")) & (F.col("r_hi") < F.col("end"))
-    picked = joined.groupBy(*keys, "quantile", "n", "frac").agg(
+    # Rows below the bracket sort first, so the running count of a bracket
+    # value is one past the rank of its last copy.
+    order = Window.partitionBy(*keys, "quantile").orderBy("side", "bv").rowsBetween(Window.unboundedPreceding, 0)
+    inside = counted.withColumn("end", F.sum("c").over(order)).where(F.col("side") == 0)
+    pos = F.col("quantile") * (F.col("n") - 1)
+    r_lo = F.floor(pos).cast("bigint")
+    r_hi = F.least(r_lo + 1, F.col("n") - 1)
+    frac = pos - r_lo
+    first = F.col("end") - F.col("c")
+    hit_lo = (r_lo >= first) & (r_lo < F.col("end"))
+    hit_hi = (r_hi >= first) & (r_hi < F.col("end"))
+    picked = inside.groupBy(*keys, "quantile", "n").agg(
         F.max(F.when(hit_lo, F.col("bv"))).alias("v_lo"),
         F.max(F.when(hit_hi, F.col("bv"))).alias("v_hi"),
+        F.first(frac).alias("frac"),
     )
     out = picked.select(
         *keys,

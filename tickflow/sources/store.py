@@ -40,15 +40,15 @@ def write_predictions_csv(preds: DataFrame, path: str) -> None:
     )
 
 
-def read_predictions_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read predictions CSV back. ``probability`` is renamed ``logistic_probability``
-    when the file has no ``logistic_probability`` column."""
+def read_predictions_csv(spark: SparkSession, path: str, schema, rename: bool = True) -> DataFrame:
+    """Read predictions CSV back. With ``rename``, a ``probability`` column is
+    renamed ``logistic_probability`` when the file has none of that name."""
     df = (
         spark.read.option("header", True)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .schema(schema)
         .csv(path)
     )
-    if "probability" in df.columns and "logistic_probability" not in df.columns:
+    if rename and "probability" in df.columns and "logistic_probability" not in df.columns:
         df = df.withColumnRenamed("probability", "logistic_probability")
     return df
