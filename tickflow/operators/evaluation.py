@@ -73,14 +73,10 @@ def best_f1_threshold(curve: DataFrame, models: list[str] | None = None, default
     """
     defaults = defaults or DEFAULT_THRESHOLDS
     scored = curve.withColumn("f1", f1_expr())
-    best = scored.groupBy("model").agg(F.max("f1").alias("best"))
-    pick = (
-        scored.join(best, "model")
-        .where(F.col("f1") == F.col("best"))
-        .groupBy("model")
-        .agg(F.min_by(F.struct("threshold", "precision", "recall", "f1"), F.col("threshold")).alias("b"))
-        .select("model", "b.threshold", "b.precision", "b.recall", "b.f1")
-    )
+    # Highest f1 first, then the lowest threshold: one aggregation, no self-join.
+    pick = scored.groupBy("model").agg(
+        F.max_by(F.struct("threshold", "precision", "recall", "f1"), F.struct(F.col("f1"), -F.col("threshold"))).alias("b")
+    ).select("model", "b.threshold", "b.precision", "b.recall", "b.f1")
     models = models or list(defaults)
     spark = curve.sparkSession
     names = spark.createDataFrame([(m, float(defaults.get(m, 0.5))) for m in models], "model string, default double")

@@ -50,12 +50,12 @@ def route_messages(messages: DataFrame) -> DataFrame:
 
 
 def _lenient_double(s: Column) -> Column:
-    return not_nan((s).try_cast("double"))
+    return not_nan(s.try_cast("double"))
 
 
 def _integral(s: Column) -> Column:
-    d = (s).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), (d).try_cast("bigint"))
+    d = s.try_cast("decimal(38,6)")
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def normalize_messages(parsed: DataFrame) -> DataFrame:

@@ -226,20 +226,29 @@ def fit_logistic(
     wcol = F.when(F.col("label") == 1, F.lit(float(weights.get(1, 0.0)))).otherwise(F.lit(float(weights.get(0, 0.0))))
     data = train.select(*[e.alias(f"z{i}") for i, e in enumerate(z)], wcol.alias("c"), F.col("label").cast("double").alias("y"))
     data = data.persist()
+    spark = train.sparkSession
+    theta_schema = ", ".join(f"t{i} double" for i in range(k))
+    margin = F.lit(0.0)
+    for i in range(k):
+        margin = margin + F.col(f"t{i}") * F.col(f"z{i}")
+    g_terms = [F.sum(F.col("r") * F.col(f"z{i}")).alias(f"g{i}") for i in range(k)]
+    h_terms = [
+        F.sum(F.col("v") * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)
+    ]
     theta = np.zeros(k)
     try:
         for _ in range(max_iter):
-            margin = F.lit(0.0)
-            for i in range(k):
-                margin = margin + F.lit(float(theta[i])) * F.col(f"z{i}")
-            p = sigmoid(margin)
-            g_terms = [F.sum(F.col("c") * (p - F.col("y")) * F.col(f"z{i}")).alias(f"g{i}") for i in range(k)]
-            h_terms = [
-                F.sum(F.col("c") * p * (1 - p) * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"h{i}_{j}")
-                for i in range(k)
-                for j in range(i, k)
-            ]
-            row = data.agg(*g_terms, *h_terms).collect()[0]
+            # The coefficients travel as a one-row table, so every iteration
+            # runs the same generated code.
+            coef = spark.createDataFrame([tuple(float(x) for x in theta)], theta_schema)
+            rows = data.crossJoin(F.broadcast(coef)).select(
+                *[f"z{i}" for i in range(k)], "c", "y", sigmoid(margin).alias("p")
+            ).select(
+                *[f"z{i}" for i in range(k)],
+                (F.col("c") * (F.col("p") - F.col("y"))).alias("r"),
+                (F.col("c") * F.col("p") * (1 - F.col("p"))).alias("v"),
+            )
+            row = rows.agg(*g_terms, *h_terms).collect()[0]
             g = theta + C * np.array([row[f"g{i}"] or 0.0 for i in range(k)])
             H = np.eye(k)
             for i in range(k):

@@ -213,7 +213,7 @@ def metric_totals(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     keep = (F.trim(line) != "") & ~line.startswith("#")
     name = F.regexp_extract(line, r"^([^{ ]*)", 1)
-    value = (F.substring_index(line, " ", -1)).try_cast("double")
+    value = F.substring_index(line, " ", -1).try_cast("double")
     d = lines.where(keep).select("scrape_ts", "instance", name.alias("name"), value.alias("value"))
     d = d.where(~F.col("name").endswith("_created") & F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf")))
     return d.groupBy("scrape_ts", "instance", "name").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("series"))
