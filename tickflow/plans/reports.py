@@ -113,3 +113,50 @@ def recent_runs(spark: SparkSession, root: str) -> DataFrame:
 def run_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Counts of all, finished and failed runs."""
     return R.run_status_summary(read_table(spark, root, "model_runs"))
+
+
+def export_dashboard_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Assemble the dashboard snapshot document and write it as JSON.
+
+    One row whose columns are the snapshot sections: dataset overview, price
+    summary, turbulence outlook and price scenario (maps keyed by product),
+    recent volatility, feature distribution, recent spikes, chart series
+    (thinned to about 400 points per product), recent predictions, run
+    history and model metrics. Non-finite numbers are written as null.
+    """
+    from tickflow.operators import outlook as O
+    from tickflow.plans.models import compare_models
+    from tickflow.sources.tables import scratch_dir
+
+    feats = bar_features(spark, root)
+    preds = spike_predictions(spark, root)
+    att = R.attach_predictions(feats, preds)
+
+    def one_row(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.collect_list(F.struct(*[F.col(c) for c in df.columns])).alias(name))
+
+    def by_product(df: DataFrame, name: str) -> DataFrame:
+        rest = [c for c in df.columns if c != "product_id"]
+        return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col("product_id"), F.struct(*rest)))).alias(name))
+
+    thin = R.downsample_series(feats).select("product_id", "pos", "window_end_ts", "midprice", "realized_vol_60s", "label")
+    sections = [
+        R.dataset_overview(feats).select(F.struct("*").alias("overview")),
+        by_product(R.price_summary(feats), "price_summary"),
+        by_product(O.turbulence_outlook(att), "probability_outlook"),
+        by_product(O.price_scenario(att), "price_scenario"),
+        one_row(R.recent_volatility(feats), "recent_volatility"),
+        one_row(R.feature_distribution(att), "feature_distribution"),
+        one_row(R.recent_spikes(att).drop("source"), "recent_spikes"),
+        one_row(thin, "chart_series"),
+        one_row(R.recent_predictions(preds, 120), "recent_predictions"),
+        one_row(recent_runs(spark, root), "recent_runs"),
+        run_status_summary(spark, root).select(F.struct("*").alias("run_summary")),
+        one_row(compare_models(spark, root), "model_metrics"),
+    ]
+    doc = sections[0]
+    for s in sections[1:]:
+        doc = doc.crossJoin(s)
+    path = out or scratch_dir(spark, "dashboard-snapshot")
+    doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(doc.schema).json(path)
