@@ -7,7 +7,10 @@ task. Here the wanted ranks are first bracketed by an approximate sketch
 ranked exactly:
 
 1. sketch: per group, ``n`` and the approximate values at ``q - e`` and
-   ``q + e`` (``e`` = 3 / accuracy, three times the sketch's rank error);
+   ``q + e`` (``e`` = 3 / accuracy, three times the sketch's rank error).
+   The sketch answers rank ceil(p n), up to two ranks above floor(q (n-1)),
+   so the bracket is sure to hold the wanted ranks once n > accuracy; smaller
+   groups (at most ``accuracy`` values) use their whole range;
 2. one pass classifies every value as below, inside or above the bracket and
    counts, with map-side combining, the rows below and each distinct value
    inside (about ``6n / accuracy`` of them);
@@ -47,7 +50,7 @@ def exact_quantiles(
         keys = [_ALL]
     qs = [float(q) for q in qs]
     eps = 3.0 / accuracy
-    probs = sorted({min(1.0, max(0.0, p)) for q in qs for p in (q - eps, q + eps)})
+    probs = sorted({0.0, 1.0} | {min(1.0, max(0.0, p)) for q in qs for p in (q - eps, q + eps)})
     idx = {p: i + 1 for i, p in enumerate(probs)}
 
     vals = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
@@ -63,8 +66,12 @@ def exact_quantiles(
                 *[
                     F.struct(
                         F.lit(q).alias("quantile"),
-                        F.element_at("cuts", idx[min(1.0, max(0.0, q - eps))]).alias("lo"),
-                        F.element_at("cuts", idx[min(1.0, max(0.0, q + eps))]).alias("hi"),
+                        F.when(F.col("n") > accuracy, F.element_at("cuts", idx[min(1.0, max(0.0, q - eps))]))
+                        .otherwise(F.element_at("cuts", idx[0.0]))
+                        .alias("lo"),
+                        F.when(F.col("n") > accuracy, F.element_at("cuts", idx[min(1.0, max(0.0, q + eps))]))
+                        .otherwise(F.element_at("cuts", idx[1.0]))
+                        .alias("hi"),
                     )
                     for q in qs
                 ]
