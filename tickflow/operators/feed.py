@@ -146,7 +146,7 @@ def feed_gaps(messages: DataFrame, timeout_s: int = 45) -> DataFrame:
     gap = (F.unix_micros("received_ts") - F.unix_micros("prev_ts")) / 1e6
     silence = d.where(gap > timeout_s).select(
         "connection_id", F.lit("silence").alias("kind"), F.col("prev_ts").alias("gap_start"), F.col("received_ts").alias("gap_end")
-    )
+    ).distinct()
     first = routed.groupBy("connection_id").agg(F.min("received_ts").alias("first_ts"))
     h = last_before(routed, "connection_id", "received_ts", F.when(F.col("route") == "heartbeat", F.col("received_ts")), "last_hb")
     h = h.join(first, "connection_id").withColumn("ref", F.greatest("first_ts", "last_hb"))
