@@ -292,7 +292,8 @@ def chart_series(attached: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
 
 def downsample_series(features: DataFrame, target: int = 400) -> DataFrame:
     """Per product, rows whose position is divisible by max(1, floor(n / target))."""
-    order = [F.col("window_end_ts").asc_nulls_first(), F.col("source").asc_nulls_first(), F.col("midprice").asc_nulls_first()]
+    # Rows tied on time, source and mid are ordered by the remaining output columns.
+    order = [F.col(c).asc_nulls_first() for c in ("window_end_ts", "source", "midprice", "realized_vol_60s", "label")]
     d = positions(features, order, lead="window_end_ts", partition=["product_id"])
     step = F.greatest(F.lit(1), F.floor(F.col("pos_count") / target))
     return d.where(F.pmod(F.col("pos"), step) == 0).select(
