@@ -45,8 +45,15 @@ class FeatureConfig:
 
 
 def _grid_spec(cfg: FeatureConfig, ahead: int) -> B.GridSpec:
+    """Chunk layout for the feature windows.
+
+    The EWMA's closed form scales values by (1-a)^-m for up to a whole
+    partition of m rows, so a partition (chunk plus margins) is kept below
+    the length where that factor would leave the double range.
+    """
     back = max(cfg.ewma_depth + 1, cfg.horizon + 1, 61)
-    chunk = max(cfg.chunk_bars, back, ahead)
+    longest = int(650.0 / -math.log(1.0 - cfg.alpha))
+    chunk = min(max(cfg.chunk_bars, back, ahead), longest - back - ahead)
     return B.GridSpec(cfg.bar_seconds, chunk, back, ahead, cfg.partitions)
 
 
