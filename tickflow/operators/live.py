@@ -34,12 +34,21 @@ MICROS = 1_000_000
 
 
 def _pop_std_of_log_diffs(mids: Column) -> Column:
+    # One linear pass per row: zip_with pairs neighbours, Welford's update
+    # accumulates mean and squared deviations without a second scan.
     n = F.size(mids)
-    diffs = F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))), lambda i: F.log(F.element_at(mids, i) / F.element_at(mids, i - 1)))
-    k = n - 1
-    mean = F.aggregate(diffs, F.lit(0.0), lambda a, x: a + x) / k
-    var = F.aggregate(diffs, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / k
-    return F.when(n >= 2, F.sqrt(var)).otherwise(F.lit(0.0))
+    k = F.greatest(n - 1, F.lit(0))
+    diffs = F.zip_with(F.slice(mids, 2, k), F.slice(mids, 1, k), lambda b, a: F.log(b / a))
+    zero = F.struct(F.lit(0).cast("bigint").alias("k"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def step(acc: Column, x: Column) -> Column:
+        c = acc["k"] + 1
+        d = x - acc["mean"]
+        mean = acc["mean"] + d / c
+        return F.struct(c.alias("k"), mean.alias("mean"), (acc["m2"] + d * (x - mean)).alias("m2"))
+
+    std = F.aggregate(diffs, zero, step, lambda acc: F.sqrt(acc["m2"] / acc["k"]))
+    return F.when(n >= 2, std).otherwise(F.lit(0.0))
 
 
 def live_tick_features(raw_ticks: DataFrame, chunk_s: int = 3600, margin_s: int = 480, window_s: int = 60) -> DataFrame:
@@ -130,8 +139,10 @@ def live_tick_features(raw_ticks: DataFrame, chunk_s: int = 3600, margin_s: int
         "*",
         F.coalesce(F.last(tk, True).over(run), F.col("carry")).alias("latest"),
         F.last(F.when(is_tick, F.col("prev_tick_mid")), True).over(run).alias("second_mid"),
-        F.slice(F.collect_list(F.when(is_tick, F.struct(F.col("t").alias("t"), F.col("midprice").alias("m")))).over(recent), -BUFFER, BUFFER).alias("buf"),
+        F.collect_list(F.when(is_tick, F.struct(F.col("t").alias("t"), F.col("midprice").alias("m")))).over(recent).alias("arrived"),
     ).where(F.col("kind") == 1)
+    # The newest BUFFER ticks (a negative slice start past the front would give an empty array).
+    rows = rows.withColumn("buf", F.slice("arrived", F.greatest(F.size("arrived") - BUFFER + 1, F.lit(1)), BUFFER)).drop("arrived")
 
     mid = F.col("latest.midprice")
     ask = F.coalesce(F.when(F.col("latest.best_ask") != 0, F.col("latest.best_ask")), mid)
