@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -123,22 +124,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = work.keep(entries.drop("company").join(company, "node").withColumn("rank", F.struct("company", "node", "n_shingles")).drop("company"))
 
     stars = None  # links from the nodes found so far to the roots of their groups
-    hubs = entries.groupBy("bucket").agg(F.max("rank").alias("hub"))
-    while True:
-        hubs = work.keep(hubs)
-        pairs = entries.join(hubs, "bucket").filter("node <> hub.node").select(F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n_shingles").alias("size_a"), F.col("n_shingles").alias("size_b"))
-        pairs = pairs.filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b").distinct()
+    hubs = work.keep(entries.groupBy("bucket").agg(F.max("rank").alias("hub")))
+    for turn in count():
+        close = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
+        pairs = entries.join(hubs, "bucket").filter((F.col("node") != F.col("hub.node")) & close)
+        if turn == 0:  # at first each document meets only the best of its hubs, which settles most large groups
+            pairs = pairs.groupBy("node").agg(F.max("hub").alias("hub"))
+        pairs = pairs.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
         if stars is not None:
             pairs = _apart(pairs, stars)
         pairs = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
         found = work.keep(pairs.mapInArrow(_confirmed(width, percent), f"a {kind}, b {kind}"))
-        if found.isEmpty():
+        if not found.isEmpty():
+            stars = connected_components(found if stars is None else found.union(stars), work)
+        elif turn:
             break
-        stars = connected_components(found if stars is None else found.union(stars), work)
+        if turn == 0:
+            continue
         # The next hub of a bucket is the next in rank that is not in the last hub's group.
-        rest = _rooted(entries.join(hubs, "bucket").filter("rank < hub").withColumn("hub_node", F.col("hub.node")), stars, "node", "root")
-        rest = _rooted(rest, stars, "hub_node", "hub_root").filter("root <> hub_root")
-        hubs = rest.groupBy("bucket").agg(F.max("rank").alias("hub"))
+        rest = entries.join(hubs, "bucket").filter("rank < hub").withColumn("hub_node", F.col("hub.node"))
+        rest = _rooted(_rooted(rest, stars, "node", "root"), stars, "hub_node", "hub_root").filter("root <> hub_root")
+        hubs = work.keep(rest.groupBy("bucket").agg(F.max("rank").alias("hub")))
 
     roots = sets.select("members", "node")
     roots = _rooted(roots, stars, "node", "component_id") if stars is not None else roots.withColumn("component_id", F.col("node"))
