@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,10 @@ def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranked[new], places
 
 
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint32)
+
+
 def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents of one fold, with each word as its place in the block's vocabulary."""
     waiting: dict[int, list[tuple[int | None, np.ndarray]]] = {}
@@ -53,7 +58,7 @@ def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs = waiting.pop(fold)
         tokens = np.concatenate([x for _, x in docs])
         words, places = _grouped(tokens)
-        row = {"block": f"{TaskContext.get().partitionId()}-{made}", "fold": fold, "n_tokens": len(tokens), "ids": [i for i, _ in docs], "lengths": [len(x) for _, x in docs], "words": words.tobytes(), "tokens": places.tobytes()}
+        row = {"block": f"{TaskContext.get().partitionId()}-{made}", "fold": fold, "n_tokens": len(tokens), "ids": [i for i, _ in docs], "lengths": [len(x) for _, x in docs], "words": words.tobytes(), "tokens": zstandard.compress(places, 1)}
         kinds = [pa.string(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
@@ -91,7 +96,7 @@ def _asked(shards: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
+                words, tokens = np.frombuffer(row["words"], np.uint64), _unpacked(row["tokens"])
                 pairs, places, _ = _pairs(words, tokens, np.array(row["lengths"]))
                 for kind, keys, own in ((0, words, tokens), (1, pairs, places)):
                     counts = np.bincount(own, minlength=len(keys)).astype(np.uint32)
@@ -126,8 +131,8 @@ def _totalled(table: pa.Table) -> pa.Table:
     rest = np.split(trained[places].astype(np.uint32), cuts)
     return pa.table({
         "block": blocks, "kind": table["kind"], "shard": table["shard"],
-        "totals": pa.array([x.tobytes() for x in own], pa.binary()),
-        "without_tuning": pa.array([x.tobytes() if fold == TUNE else None for x, fold in zip(rest, folds)], pa.binary()),
+        "totals": pa.array([zstandard.compress(x, 1) for x in own], pa.binary()),
+        "without_tuning": pa.array([zstandard.compress(x, 1) if fold == TUNE else None for x, fold in zip(rest, folds)], pa.binary()),
         "n_distinct": pa.array([int((totals > 0).sum())] + [0] * (len(folds) - 1), pa.int64()),
     })
 
@@ -135,8 +140,8 @@ def _totalled(table: pa.Table) -> pa.Table:
 def _evidence(block: dict, answers: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token: counts of the word before it, of the pair and of the word; and the documents' starts."""
     answers = answers.sort_by([("kind", "ascending"), ("shard", "ascending")])
-    known = [np.concatenate([np.frombuffer(x, np.uint32) for k, x in zip(answers["kind"].to_pylist(), answers[column].to_pylist()) if k == kind]) for kind in (0, 1)]
-    words, tokens = np.frombuffer(block["words"], np.uint64), np.frombuffer(block["tokens"], np.uint32)
+    known = [np.concatenate([_unpacked(x) for k, x in zip(answers["kind"].to_pylist(), answers[column].to_pylist()) if k == kind]) for kind in (0, 1)]
+    words, tokens = np.frombuffer(block["words"], np.uint64), _unpacked(block["tokens"])
     _, places, starts = _pairs(words, tokens, np.array(block["lengths"]))
     word = known[0][tokens].astype(float)
     before = np.concatenate(([0.0], word[:-1]))
