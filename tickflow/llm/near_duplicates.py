@@ -45,8 +45,12 @@ def signature(members: np.ndarray, bins: int) -> np.ndarray:
     filled = np.diff(starts, append=len(members)) > 0
     lowest = members[np.minimum(starts, len(members) - 1)]
     empty = np.flatnonzero(~filled)
-    orders = probe_orders(bins)[empty]
-    lowest[empty] = lowest[orders[np.arange(len(empty)), filled[orders].argmax(axis=1)]]
+    for probes in (16, bins):  # a few probes fill most bins
+        orders = probe_orders(bins)[empty, :probes]
+        hits = filled[orders]
+        found = hits.any(axis=1)
+        lowest[empty[found]] = lowest[orders[found, hits[found].argmax(axis=1)]]
+        empty = empty[~found]
     return lowest
 
 
@@ -92,13 +96,13 @@ def _confirmed(width: int, percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75, bands: int = 40, rows: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75, bands: int = 80, rows: int = 7) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union.
 
     Returns one row per row of ``docs``: the id, ``n_shingles``, ``component_id``
     (the smallest id that links lead to, its own included) and ``kept`` (true for
-    that smallest one). With 40 bands of 5 rows, a pair at exactly 75 % shares no
-    bucket once in 50,000 times.
+    that smallest one). With 80 bands of 7 rows, a pair at exactly 75 % shares no
+    bucket once in 90,000 times, and one at 33 % shares any once in 29 times.
 
     A null or empty text, or one of white space only, has no shingles and is linked
     with nothing. A null id takes no part: its component is null and it is kept.
