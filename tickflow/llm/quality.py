@@ -18,6 +18,7 @@ PIECE = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\x09-\x0D]+"
 
 
 THRESHOLD = -0.2
+PRIOR = 5
 NEW = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness"]
 
 
@@ -60,7 +61,10 @@ def with_ngrams(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
 
 
 def likeness_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int = 10_000, most_trusted: int = 20_000) -> list[float]:
-    """Log-ratio of trusted to corpus frequency for each n-gram bucket, smoothed by one.
+    """Log-ratio of trusted to corpus frequency for each n-gram bucket.
+
+    Both counts get ``PRIOR`` more at the corpus's own rate, so a bucket with little
+    evidence stays near zero and a small target set rejects nothing by chance.
 
     ``trusted`` has the ids of the target documents in its only column; at most
     ``most_trusted`` of them, picked by hash, form the target. The corpus side counts
@@ -72,10 +76,10 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     grams = with_ngrams(flagged, "_text", buckets).select(F.explode_outer("_ngrams").alias("bucket"), F.col("_trusted").isNotNull().cast("long").alias("hit"))
     rows = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("hit").alias("hits")).collect()
     rows = [r for r in rows if r.bucket is not None]  # of texts without pieces
-    n, hits = sum(r.n for r in rows) + buckets, sum(r.hits for r in rows) + buckets
-    weights = [math.log(n / hits)] * buckets
+    n, hits = sum(r.n for r in rows), sum(r.hits for r in rows)
+    weights = [0.0] * buckets
     for r in rows:
-        weights[r.bucket] = math.log((r.hits + 1) / hits) - math.log((r.n + 1) / n)
+        weights[r.bucket] = math.log((r.hits + PRIOR) / (r.n * hits / n + PRIOR))
     return weights
 
 
@@ -85,7 +89,7 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     A document fails the heuristics with fewer than 50 words or with more than half
     of its words in repeated windows; null and empty texts fail thereby. The others
     are kept if their likeness, the log-likelihood ratio per n-gram, reaches
-    ``threshold``. Without trusted documents every ratio rests on the corpus alone.
+    ``threshold``. Without trusted documents every likeness is zero.
     Columns of ``docs`` named like a new one are replaced; all others stay.
     """
     weights = likeness_weights(docs, trusted, id_col, text_col, buckets)
