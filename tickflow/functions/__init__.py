@@ -94,7 +94,3 @@ def minute_ceiling(ts: str | Column) -> Column:
 def hour_ceiling(ts: str | Column) -> Column:
     h = F.date_trunc("hour", col(ts))
     return F.when(h == col(ts), h).otherwise(h + F.expr("INTERVAL 1 HOUR"))
-
-
-def safe_div(a: Column, b: Column) -> Column:
-    return F.try_divide(a, b)

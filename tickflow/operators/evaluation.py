@@ -113,8 +113,8 @@ def evaluate_scores(scores: DataFrame, thresholds: dict[str, float], round_to: i
     th = spark.createDataFrame([(m, float(t)) for m, t in thresholds.items()], "model string, threshold double")
     pred = F.col("score") >= F.col("threshold")
     conf = (
-        th.join(scores, "model", "left")
-        .groupBy("model", "threshold")
+        scores.join(F.broadcast(th), "model")  # one row for each model
+        .groupBy("model")
         .agg(
             F.count("score").alias("rows"),
             F.count_if(pred & (F.col("label") == 1)).alias("tp"),
@@ -125,6 +125,7 @@ def evaluate_scores(scores: DataFrame, thresholds: dict[str, float], round_to: i
     )
     ap = average_precision(pr_curve(scores, round_to), list(thresholds))
     denom = 2 * F.col("tp") + F.col("fp") + F.col("fn")
+    conf = th.join(conf, "model", "left").fillna(0, ["rows", "tp", "fp", "fn", "pp"])
     return conf.join(ap, "model", "left").select(
         "model",
         "threshold",

@@ -239,7 +239,3 @@ def volatility_targets(ticks: DataFrame, cfg: FeatureConfig = FeatureConfig()) -
         .where("home")
         .drop("home")
     )
-
-
-def with_config(cfg: FeatureConfig, **kw) -> FeatureConfig:
-    return replace(cfg, **kw)

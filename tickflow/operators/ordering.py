@@ -1,7 +1,7 @@
 """Row positions and running totals in a total order, without one-partition windows.
 
 A window with no PARTITION BY (or partitioned by a hot key) runs in one task.
-Instead, rows are cut into equal-width ranges of a numeric *lead* column
+Instead, approximate quantiles cut the rows into ranges of a numeric *lead* column
 (the first sort key, or a monotone function of it). Per-range totals form a
 small table; its running sums give every range's offset; the exact order is
 then resolved by a window inside each range only.
@@ -9,6 +9,7 @@ then resolved by a window inside each range only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,23 +26,22 @@ def lead_value(df: DataFrame, c: str) -> Column:
 
 
 def with_range_bucket(df: DataFrame, partition: Sequence[str], lead: Column, buckets: int, name: str = "_bucket") -> DataFrame:
-    """Add an equal-width range number of ``lead`` within each partition group.
+    """Number ranges of ``lead`` that hold about equally many rows of each partition group.
 
     Null leads get -1, so they sort before every range, as nulls-first does.
     """
     partition = list(partition)
+    coarse = math.isqrt(buckets)
+    shares = [k / (coarse * coarse) for k in range(1, coarse * coarse)]
     d = df.withColumn("_lead", lead)
-    if partition:
-        stats = d.groupBy(*partition).agg(F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi"))
-        d = d.join(stats, partition, "left")
-    else:
-        stats = d.agg(F.min("_lead").alias("_lo"), F.max("_lead").alias("_hi"))
-        d = d.crossJoin(F.broadcast(stats))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-    b = F.when(F.col("_lead").isNull(), F.lit(-1)).when(
-        width <= 0, F.lit(0)
-    ).otherwise(F.least(F.floor((F.col("_lead") - F.col("_lo")) / width), F.lit(buckets - 1)))
-    return d.withColumn(name, b.cast("int")).drop("_lead", "_lo", "_hi")
+    limits = d.groupBy(*partition).agg(F.percentile_approx("_lead", shares, 4 * buckets).alias("_limits"))
+    d = d.join(limits, partition, "left") if partition else d.crossJoin(F.broadcast(limits))
+    # First find the coarse range, then the fine one in it.
+    above = lambda values: F.size(F.filter(values, lambda x: x <= F.col("_lead")))
+    d = d.withColumn("_coarse", above(F.filter("_limits", lambda x, i: i % coarse == coarse - 1)))
+    fine = above(F.slice("_limits", F.col("_coarse") * coarse + 1, F.lit(coarse - 1)))
+    b = F.when(F.col("_lead").isNull(), F.lit(-1)).otherwise(F.col("_coarse") * coarse + fine)
+    return d.withColumn(name, b.cast("int")).drop("_lead", "_limits", "_coarse")
 
 
 def running_totals(

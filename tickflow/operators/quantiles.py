@@ -81,7 +81,7 @@ def exact_quantiles(
 
     side = F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0)
     counted = (
-        vals.join(brackets, keys)
+        vals.join(F.broadcast(brackets) if no_keys else brackets, keys)  # without keys: one row for each quantile
         .select(*keys, "n", "quantile", side.alias("side"), F.when(side == 0, F.col("v")).alias("bv"))
         .where(F.col("side") <= 0)
         .groupBy(*keys, "n", "quantile", "side", "bv")

@@ -181,11 +181,12 @@ def replay_freshness(gauges: DataFrame, window_s: int = 300) -> DataFrame:
         F.count(F.lit(1)).alias("k"), F.covar_pop(y, x).alias("cov"), F.var_pop(x).alias("vx")
     ).select("instance", F.when((F.col("k") >= 2) & (F.col("vx") > 0), F.col("cov") / F.col("vx")).alias("slope"))
     rows, cur = F.col("r.replay_rows"), F.col("r.replay_cursor")
+    known = rows.isNotNull() & cur.isNotNull()
     return latest.join(slope, "instance", "left").select(
         "instance",
         "latest_ts",
-        (cur / F.greatest(rows, F.lit(1))).alias("progress"),
-        F.greatest(rows - cur, F.lit(0)).cast("bigint").alias("backlog"),
+        F.when(known, cur / F.greatest(rows, F.lit(1))).alias("progress"),
+        F.when(known, F.greatest(rows - cur, F.lit(0)).cast("bigint")).alias("backlog"),
         "slope",
     )
 

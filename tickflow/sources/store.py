@@ -1,7 +1,7 @@
 """Feature-store and prediction-file sinks.
 
-The feature store is Parquet partitioned by bar date, overwritten per date
-(dynamic partition overwrite), so a refresh touches only the dates it rewrites.
+The feature store is Parquet partitioned by bar date, so a refresh can replace
+single dates.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tickflow.sources import schemas
 
 
-def write_feature_store(features: DataFrame, path: str) -> None:
-    """Overwrite the dates present in ``features`` in the store at ``path``."""
+def write_feature_store(features: DataFrame, path: str, keep_other_dates: bool = False) -> None:
+    """Replace the store at ``path`` by ``features``.
+
+    With ``keep_other_dates``, only the dates that ``features`` has are replaced.
+    """
     (
         features.withColumn("date", F.to_date("window_end_ts"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_dates else "static")
         .partitionBy("date")
         .parquet(path)
     )

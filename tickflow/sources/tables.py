@@ -57,11 +57,3 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_date_partition(df: DataFrame, ts_col: str) -> DataFrame:
-    return df.withColumn("date", F.to_date(ts_col))
