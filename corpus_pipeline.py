@@ -21,8 +21,13 @@ OLD_SHARDS, SHARDS = 16, 24
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_verdicts(docs, trusted_documents(spark, sf_dir)).filter("kept").select(docs.columns)
+    """Documents that pass the quality rules.
+
+    The verdicts are stored first: a filter on them would be pushed down through all
+    the expressions that they come from, which takes the optimizer very long.
+    """
+    judged = quality_verdicts(docs, trusted_documents(spark, sf_dir)).select(*docs.columns, "kept")
+    return Workspace(spark, "quality").keep(judged).filter("kept").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
