@@ -73,6 +73,20 @@ def test_chunking_does_not_change_results(spark):
     _compare(a, b)
 
 
+@pytest.mark.parametrize("chunk_bars", [70, 200, 3600])
+def test_average_outlives_long_gaps_without_returns(spark, chunk_bars):
+    """Quotes of zero, made up for the test, leave hundreds of bars without a return."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for s in range(900):
+        quote = 0.0 if 130 <= s < 620 or s % 7 == 3 or s > 800 else float(100 + rng.normal())
+        rows.append((f"2026-03-31T10:{s // 60:02d}:{s % 60:02d}Z", "X-USD", 1.0, quote, quote))
+    ticks = _ticks(spark, rows)
+    got = build_features(coerce_ticks(ticks), FeatureConfig(chunk_bars=chunk_bars)).toPandas()
+    assert got["ewma_abs_return"].notna().sum() > 890
+    _compare(got, brute.features(ticks.toPandas()))
+
+
 def test_three_ticks(spark):
     rows = [
         ("2026-03-31T10:00:00Z", "BTC-USD", 100.0, 99.9, 100.1),

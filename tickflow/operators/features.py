@@ -9,8 +9,9 @@ the one that laid out the chunks.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +35,6 @@ class FeatureConfig:
     def alpha(self) -> float:
         return 2.0 / (self.ewma_span + 1.0)
 
-    @property
-    def ewma_depth(self) -> int:
-        """Returns folded per EWMA value: older ones weigh less than 1e-18."""
-        return int(math.ceil(math.log(1e-18) / math.log(1.0 - self.alpha)))
-
     @property
     def min_target(self) -> int:
         return max(10, self.horizon // 3)
@@ -51,7 +47,7 @@ def _grid_spec(cfg: FeatureConfig, ahead: int) -> B.GridSpec:
     partition of m rows, so a partition (chunk plus margins) is kept below
     the length where that factor would leave the double range.
     """
-    back = max(cfg.ewma_depth + 1, cfg.horizon + 1, 61)
+    back = max(cfg.horizon + 1, 61)
     longest = int(650.0 / -math.log(1.0 - cfg.alpha))
     chunk = min(max(cfg.chunk_bars, back, ahead), longest - back - ahead)
     return B.GridSpec(cfg.bar_seconds, chunk, back, ahead, cfg.partitions)
@@ -84,7 +80,54 @@ def _window_std(s1: Column, s2: Column, k: Column) -> Column:
     return F.sqrt(F.greatest(var, F.lit(0.0)))
 
 
-def rolling_features(dense: DataFrame, cfg: FeatureConfig) -> DataFrame:
+def _carried_averages(alpha: float):
+    """For each chunk of a product, the average that the chunks before it hand over.
+
+    ``shift`` is what the handed-over average adds to the chunk's own value at its first
+    return; it fades from there like everything older.
+    """
+
+    def run(chunks: pd.DataFrame) -> pd.DataFrame:
+        average, last_bar, returns, rows = None, 0, 0, []
+        for c in chunks.sort_values("chunk").itertuples():
+            shift = 0.0
+            if average is not None and pd.notna(c.first_bar):
+                past = (1.0 - alpha) ** (c.first_bar - last_bar)
+                shift = past / (past + alpha) * (average - c.first_return)
+            rows.append((c.product_id, c.chunk, average, returns, shift))
+            if pd.notna(c.last_bar):
+                average, last_bar, returns = c.last_average + c.last_share * shift, c.last_bar, returns + c.returns
+        return pd.DataFrame(rows, columns=["product_id", "chunk", "past_average", "past_returns", "shift"]).astype({"past_average": float})
+
+    return run
+
+
+def with_ewma(df: DataFrame, alpha: float, next_start: Column) -> DataFrame:
+    """Add ``ewma_abs_return`` from each chunk's own average and the one handed to it.
+
+    ``_own`` is the average over the chunk's rows alone and ``_share`` the part of its
+    first value that is left in it. ``next_start`` is the first bar whose return the next
+    chunk knows. One small row per chunk goes through the scan over a product's chunks.
+    """
+    seen = F.when(F.col("return_1s").isNotNull(), F.col("bar"))
+    handed = F.when(F.col("bar") < next_start, seen)
+    chunks = df.groupBy("product_id", "chunk").agg(
+        F.min(seen).alias("first_bar"),
+        F.min_by("abs_return", seen).alias("first_return"),
+        F.max(handed).alias("last_bar"),
+        F.max_by("_own", handed).alias("last_average"),
+        F.max_by("_share", handed).alias("last_share"),
+        F.count(handed).alias("returns"),
+    )
+    carried = chunks.groupBy("product_id").applyInPandas(
+        _carried_averages(alpha), "product_id string, chunk long, past_average double, past_returns long, shift double"
+    )
+    value = F.when(F.col("_n") > 0, F.col("_own") + F.col("_share") * F.col("shift")).otherwise(F.col("past_average"))
+    joined = df.join(carried, ["product_id", "chunk"])
+    return joined.withColumn("ewma_abs_return", F.when(F.col("_n") + F.col("past_returns") >= 3, value))
+
+
+def rolling_features(dense: DataFrame, cfg: FeatureConfig, spec: B.GridSpec) -> DataFrame:
     """Add return_1s and the trailing-window features to chunked dense bars.
 
     Window sums, counts and standard deviations come from running totals
@@ -96,8 +139,8 @@ def rolling_features(dense: DataFrame, cfg: FeatureConfig) -> DataFrame:
     next value weighs a against (1-a)^(gap+1). Each step is an affine map of y,
     and the composition of those maps is written with running sums: with m the
     count of values after the seed and E the summed log corrections of the gap
-    steps, y_t = (1-a)^m_t e^E_t * sum_i b_i (1-a)^-m_i e^-E_i. A chunk's back
-    margin is long enough that the weight of anything before it is below 1e-18.
+    steps, y_t = (1-a)^m_t e^E_t * sum_i b_i (1-a)^-m_i e^-E_i. The average that
+    earlier chunks reached comes in through :func:`with_ewma`.
     """
     a = cfg.alpha
     f = 1.0 - a
@@ -145,6 +188,9 @@ def rolling_features(dense: DataFrame, cfg: FeatureConfig) -> DataFrame:
         "_p", F.sum(F.col("_b") * F.pow(F.lit(f), -F.col("_m")) * F.exp(-F.col("_e"))).over(run)
     )
 
+    share = F.pow(F.lit(f), F.col("_m")) * F.exp(F.col("_e"))
+    df = df.withColumns({"_share": share, "_own": share * F.col("_p")})
+
     cols = [F.col(c) for c in ("product_id", "chunk", "bar", "home", "window_end_ts", "price", "best_bid",
                                "best_ask", "tick_count", "midprice", "spread_bps", "return_1s")]
     for n in (5, 15, 60):
@@ -159,16 +205,16 @@ def rolling_features(dense: DataFrame, cfg: FeatureConfig) -> DataFrame:
     k = _next("_n") - _lagged("_n", h - 1)
     tgt = _window_std(_next("_s1") - _lagged("_s1", h - 1), _next("_s2") - _lagged("_s2", h - 1), k)
     cols.append(F.when(k >= cfg.min_target, tgt).alias("sigma_future_60s"))
-    ewma = F.pow(F.lit(f), F.col("_m")) * F.exp(F.col("_e")) * F.col("_p")
-    cols.append(F.when(F.col("_n") >= 3, ewma).alias("ewma_abs_return"))
-    return df.select(*cols)
+    # A chunk's first row has no return, as the row before it is missing there.
+    df = df.select(*cols, "abs_return", "_n", "_own", "_share")
+    return with_ewma(df, a, (F.col("chunk") + 1) * spec.chunk_bars - spec.back + 1)
 
 
 def unlabeled_features(ticks: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """All feature columns but the label, one row per dense bar (home rows only)."""
     sparse = B.resample_bars(ticks, cfg.bar_seconds)
-    dense = B.chunked_dense_bars(sparse, _grid_spec(cfg, ahead=1))
-    feats = rolling_features(dense, cfg).where("home")
+    spec = _grid_spec(cfg, ahead=1)
+    feats = rolling_features(B.chunked_dense_bars(sparse, spec), cfg, spec).where("home")
     return feats.select(
         "window_end_ts",
         "product_id",
