@@ -290,23 +290,31 @@ def chart_series(attached: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     )
 
 
-def downsample_series(features: DataFrame, target: int = 400) -> DataFrame:
-    """Per product, rows whose position is divisible by max(1, floor(n / target))."""
+def downsample_series(features: DataFrame, target: int = 400, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per product, rows whose position is divisible by max(1, floor(n / target)).
+
+    ``extra`` names further columns to keep.
+    """
     # Rows tied on time, source and mid are ordered by the remaining output columns.
     order = [F.col(c).asc_nulls_first() for c in ("window_end_ts", "source", "midprice", "realized_vol_60s", "label")]
     d = positions(features, order, lead="window_end_ts", partition=["product_id"])
     step = F.greatest(F.lit(1), F.floor(F.col("pos_count") / target))
     return d.where(F.pmod(F.col("pos"), step) == 0).select(
-        "product_id", "pos", "window_end_ts", "source", "midprice", "realized_vol_60s", F.col("label").cast("bigint").alias("label")
+        "product_id", "pos", "window_end_ts", "source", "midprice", "realized_vol_60s", F.col("label").cast("bigint").alias("label"), *extra
     )
 
 
+def finite_numbers(df: DataFrame) -> DataFrame:
+    """``df`` with null for every NaN and infinity in its double columns."""
+    return df.select(*[finite(f.name).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name) for f in df.schema.fields])
+
+
 def sample_features(features: DataFrame, columns: list[str], n: int = 1000, seed: int = 42) -> DataFrame:
     """A repeatable sample of ``n`` complete rows without replacement.
 
-    Candidates have every column present and every double finite. Rows are
-    ranked by a seeded hash of all their values and a per-copy number, so the
-    same input and seed give the same rows.
+    Candidates have every column present and every double finite. The rows with
+    the smallest seeded hash of all their values are taken, so the same input and
+    seed give the same rows, and each task keeps only its own ``n`` best.
     """
     cond = None
     for f in features.schema.fields:
@@ -316,9 +324,7 @@ def sample_features(features: DataFrame, columns: list[str], n: int = 1000, seed
         cond = ok if cond is None else cond & ok
     cands = features.where(cond)
     allc = [F.col(c) for c in features.columns]
-    copy = F.row_number().over(Window.partitionBy(*allc).orderBy(F.lit(1)))
-    keyed = cands.withColumn("_copy", copy).withColumn("_h", F.xxhash64(F.lit(seed), *allc, F.col("_copy")))
-    return keyed.orderBy("_h", "_copy").limit(n).select(*columns)
+    return cands.orderBy(F.xxhash64(F.lit(seed), *allc), *allc).limit(n).select(*columns)
 
 
 def recent_runs(runs: DataFrame, experiments: DataFrame, params: DataFrame, n: int = 8) -> DataFrame:

@@ -81,35 +81,26 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     return M.class_weights(_split(spark, root).where(F.col("split") == "train"))
 
 
-_MODELS: dict[tuple[str, str], M.LogisticModel] = {}
+def _fit_logistic(split: DataFrame) -> M.LogisticModel:
+    """The model of a split frame's train rows, with the best-F1 threshold of its validation rows."""
+    counts = M.require_both_classes(split)
+    model = M.fit_logistic(split.where(F.col("split") == "train"))
+    val = split.where(F.col("split") == "validation").select(
+        F.lit("logistic").alias("model"), model.probability().alias("score"), "label"
+    )
+    best = E.best_f1_threshold(E.pr_curve(val, round_to=None), ["logistic"], {"logistic": 0.5}).first()
+    model.threshold = float(best["threshold"])
+    model.metadata = {f"rows_{part}": sum(counts[part]) for part in ("train", "validation", "test")}
+    return model
 
 
 def trained_logistic(spark: SparkSession, root: str) -> M.LogisticModel:
-    """The logistic model fitted on the train split, threshold chosen on validation.
-
-    Fitted once per session and table folder.
-    """
-    key = (spark.sparkContext.applicationId, root)
-    if key in _MODELS:
-        return _MODELS[key]
+    """The logistic model fitted on the stored features as they are now."""
     split = _split(spark, root).persist()
     try:
-        counts = M.require_both_classes(split)
-        model = M.fit_logistic(split.where(F.col("split") == "train"))
-        val = split.where(F.col("split") == "validation").select(
-            F.lit("logistic").alias("model"), model.probability().alias("score"), "label"
-        )
-        best = E.best_f1_threshold(E.pr_curve(val, round_to=None), ["logistic"], {"logistic": 0.5}).collect()[0]
-        model.threshold = float(best["threshold"])
-        model.metadata = {
-            "rows_train": sum(counts["train"]),
-            "rows_validation": sum(counts["validation"]),
-            "rows_test": sum(counts["test"]),
-        }
+        return _fit_logistic(split)
     finally:
         split.unpersist()
-    _MODELS[key] = model
-    return model
 
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -145,11 +136,13 @@ def _scored_test(split: DataFrame, model: M.LogisticModel, mean: float, std: flo
 
 def test_predictions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score the test split with both models and write the predictions CSV."""
-    model = trained_logistic(spark, root)
-    base = _fit_baseline(_split(spark, root)).first()
-    preds = _scored_test(_split(spark, root), model, base["mean"], base["std"])
     path = out or scratch_dir(spark, "test-predictions")
-    write_predictions_csv(preds, path)
+    split = _split(spark, root).persist()
+    try:
+        base = _fit_baseline(split).first()
+        write_predictions_csv(_scored_test(split, _fit_logistic(split), base["mean"], base["std"]), path)
+    finally:
+        split.unpersist()
     schema = "window_end_ts timestamp, product_id string, label int, baseline_score double, logistic_probability double, predicted_label int"
     return read_predictions_csv(spark, path, schema)
 
@@ -164,29 +157,21 @@ def train_spike_classifiers(spark: SparkSession, root: str, out: str | None = No
     out = out or scratch_dir(spark, "training")
     split = _split(spark, root).persist()
     try:
-        counts = M.require_both_classes(split)
         base = _fit_baseline(split).first()
-        model = trained_logistic(spark, root)
-        preds = _scored_test(split, model, base["mean"], base["std"]).persist()
-        write_predictions_csv(preds, f"{out}/predictions")
+        model = _fit_logistic(split)
         save_bundle(spark, model, f"{out}/model")
-        scores = E.long_scores(preds)
-        metrics = E.evaluate_scores(scores, {"baseline": float(base["threshold"]), "logistic": model.threshold}, round_to=None)
-        sizes = {s: sum(counts[s]) for s in ("train", "validation", "test")}
-        result = metrics.select(
-            "model",
-            "threshold",
-            "pr_auc",
-            "f1",
-            "positive_rate",
-            F.lit(sizes["train"]).cast("bigint").alias("rows_train"),
-            F.lit(sizes["validation"]).cast("bigint").alias("rows_validation"),
-            F.lit(sizes["test"]).cast("bigint").alias("rows_test"),
-        ).persist()
-        _record_run(spark, out, started, model, base, result)
-        preds.unpersist()
+        preds = _scored_test(split, model, base["mean"], base["std"]).persist()
+        try:
+            write_predictions_csv(preds, f"{out}/predictions")
+            metrics = E.evaluate_scores(E.long_scores(preds), {"baseline": float(base["threshold"]), "logistic": model.threshold}, round_to=None)
+            sizes = [F.lit(n).cast("bigint").alias(name) for name, n in model.metadata.items()]
+            metrics = metrics.select("model", "threshold", "pr_auc", "f1", "positive_rate", *sizes)
+            result = spark.createDataFrame(metrics.collect(), metrics.schema)  # one row a model
+        finally:
+            preds.unpersist()
     finally:
         split.unpersist()
+    _record_run(spark, out, started, model, base, result)
     return result
 
 
@@ -308,7 +293,7 @@ def replay_smoke_summary(spark: SparkSession, root: str, batch: int = 120) -> Da
     summarise batches, rows scored, rows flagged and the last score."""
     import math
 
-    s = replay_slice_frame(model_frame(spark, root))
+    s = _require_rows(replay_slice_frame(model_frame(spark, root)), "the replay slice")
     order = [F.col(c).asc_nulls_first() for c in M.SPLIT_ORDER]
     from tickflow.operators.ordering import positions
 

@@ -133,15 +133,16 @@ def export_dashboard_snapshot(spark: SparkSession, root: str, out: str | None =
     att = R.attach_predictions(feats, preds)
 
     def one_row(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.collect_list(F.struct(*[F.col(c) for c in df.columns])).alias(name))
+        return R.finite_numbers(df).agg(F.collect_list(F.struct(*[F.col(c) for c in df.columns])).alias(name))
 
     def by_product(df: DataFrame, name: str) -> DataFrame:
         rest = [c for c in df.columns if c != "product_id"]
-        return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col("product_id"), F.struct(*rest)))).alias(name))
+        return R.finite_numbers(df).agg(F.map_from_entries(F.collect_list(F.struct(F.col("product_id"), F.struct(*rest)))).alias(name))
 
-    thin = R.downsample_series(feats).select("product_id", "pos", "window_end_ts", "midprice", "realized_vol_60s", "label")
+    chart = ("sigma_future_60s", "predicted_spike", "logistic_probability")
+    thin = R.downsample_series(att, extra=chart).drop("source")
     sections = [
-        R.dataset_overview(feats).select(F.struct("*").alias("overview")),
+        R.finite_numbers(R.dataset_overview(feats)).select(F.struct("*").alias("overview")),
         by_product(R.price_summary(feats), "price_summary"),
         by_product(O.turbulence_outlook(att), "probability_outlook"),
         by_product(O.price_scenario(att), "price_scenario"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tickflow.functions import bar_index, bar_start, not_nan, parse_utc
 from tickflow.operators.features import FeatureConfig, build_features
@@ -170,7 +171,9 @@ def _emit_new_bars(spark: SparkSession, feats: DataFrame, feed: str, batch_id: i
             .groupBy("product_id")
             .agg(F.max("emitted_to").alias("emitted_to"))
         )
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         marks = spark.createDataFrame([], "product_id string, emitted_to timestamp")
     last_bar = feats.groupBy("product_id").agg(F.max("window_end_ts").alias("last_bar"))
     new = (
