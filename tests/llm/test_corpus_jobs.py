@@ -133,6 +133,24 @@ def test_conversations_follow_quotations(spark):
     assert got == {1: (1, 0, None, "Shall we meet?"), 2: (1, 1, 1, "Yes, at noon."), 3: (1, 2, 2, "Fine."), 4: (4, 0, None, "Shall we meet?"), 5: (5, 0, None, ""), 6: (6, 0, None, "Hello"), 7: (1, 1, 1, "Late")}
 
 
+def test_quoted_passages_find_their_message_despite_common_lines(spark):
+    """Chat turns invented for the test."""
+    rows = [
+        (1, "Hello all.\nWho has the key?"),
+        (2, "Many thanks."),
+        (3, "Hello all.\nMany thanks."),
+        (4, "> Hello all.\n> Many thanks.\nWelcome."),  # each line was first written elsewhere
+        (5, "> Hello all.\n> Who has\n> the key?\nI do."),  # wrapped anew
+        (6, "> I do.\nMany thanks."),
+        (7, "> > I do.\n> Many thanks.\nNo problem."),  # the thanks that answered "I do."
+        (8, "> Who has the key?\nNot me."),  # a part of a message
+        (9, "> Hello all.\nHello.\n> Many thanks.\nGladly."),
+        (10, "> Hello.\n> > Many thanks.\n> Gladly.\nGood."),  # a message with a quotation inside
+    ]
+    got = {r.message_id: r.parent_id for r in quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: 3, 5: 1, 6: 5, 7: 6, 8: 1, 9: 1, 10: 9}
+
+
 def test_mixture_meets_capped_targets(spark):
     docs = table(spark, ODD[:5] + [prose(i, 10 + i % 30) for i in range(300)], "a").union(table(spark, [prose(i, 20) for i in range(40)], None)).union(table(spark, [prose(i, 25) for i in range(200)], "b"))
     rows = mixing.mix_sources(docs).collect()
