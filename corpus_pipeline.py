@@ -14,7 +14,7 @@ from tickflow.llm.decontamination import drop_contaminated
 from tickflow.llm.mixing import mix_sources, repeat_documents
 from tickflow.llm.near_duplicates import drop_near_duplicates
 from tickflow.llm.quality import quality_verdicts, trusted_documents
-from tickflow.llm.sharding import reshard
+from tickflow.llm.sharding import reshard, rewrite_shards
 from tickflow.llm.storage import Workspace
 
 OLD_SHARDS, SHARDS = 16, 24
@@ -46,9 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their shard and their place in it."""
+    """Documents with their shard and their place in it, as the rewritten shards store them."""
     old = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % OLD_SHARDS
-    return reshard(docs, old, SHARDS, OLD_SHARDS)
+    return rewrite_shards(reshard(docs, old, SHARDS, OLD_SHARDS), Workspace(spark, "shards").folder)
 
 
 STAGES = [("quality", keep_good), ("near duplicates", keep_distinct), ("decontamination", keep_unseen), ("mixing", mix), ("sharding", shard)]

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickflow.llm import decontamination, language_model, line_dedup, mixing, near_duplicates, quality, quotations, sharding, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, copies string"
@@ -115,6 +116,17 @@ def test_rewritten_shards_hold_the_same_rows(spark, tmp_path):
     assert sorted(map(str, rewritten.collect())) == sorted(map(str, moved.collect()))
 
 
+def test_sharding_jobs_store_moved_documents_in_their_shard(spark, tmp_path):
+    docs = table(spark, ODD + [prose(i, 30) for i in range(200)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for placed in (sharding.shard_report(spark, str(tmp_path)), corpus_pipeline.shard(spark, docs, str(tmp_path))):
+        rows = placed.select("doc_id", "old_shard", "shard").collect()
+        files = [f for f in placed.inputFiles() if "/_shard=" in f]
+        assert files
+        stored = {(r.doc_id, f"/_shard={r.shard}/" in r.file) for r in spark.read.parquet(*files).select("doc_id", "shard", F.input_file_name().alias("file")).collect()}
+        assert sorted(r.doc_id for r in rows) == list(range(208)) and {(r.doc_id, True) for r in rows if r.old_shard != r.shard} <= stored
+
+
 def test_passages_with_substituted_words_are_found(spark):
     item = prose(50, 30)
     changed = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(item.split()))

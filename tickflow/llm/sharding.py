@@ -106,16 +106,20 @@ def rewrite_shards(resharded: DataFrame, folder: str) -> DataFrame:
 
     A shard that no document enters or leaves keeps its old files.
     """
-    moves = resharded.filter("old_shard <> shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    touched = sorted(r.shard for r in moves.collect())  # at most one row per shard
+    moves = resharded.select("old_shard", "shard").distinct().collect()  # at most one row per pair of shards
+    touched = sorted({shard for move in moves if move.old_shard != move.shard for shard in move})
     resharded.filter(F.col("shard").isin(touched)).withColumn("_shard", F.col("shard")).write.partitionBy("_shard").parquet(folder)
     written = resharded.sparkSession.read.schema(resharded.schema).parquet(folder)
-    return written.select(*resharded.columns).union(resharded.filter(~F.col("shard").isin(touched)))
+    written = written.select(*resharded.columns)
+    if all(move.shard in touched for move in moves):
+        return written
+    return written.union(resharded.filter(~F.col("shard").isin(touched)))
 
 
 def shard_report(spark: SparkSession, root: str, shards: int = 24, old_shards: int = 16) -> DataFrame:
-    """Where each document lies after moving from 16 shards by id hash to 24 shards of equal size."""
+    """Where each document is stored after moving from 16 shards by id hash to 24 shards of equal size."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     placed = reshard(docs, F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % old_shards, shards, old_shards)
+    placed = rewrite_shards(placed, Workspace(spark, "shards").folder)
     text = F.coalesce("text", F.lit(""))
     return placed.select("doc_id", document_size("text").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"), "old_shard")
