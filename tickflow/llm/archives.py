@@ -218,7 +218,7 @@ def _to_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_warc(records: DataFrame, folder: str) -> None:
     """Write ``records`` to ``folder`` as gzip WARC files, one for each task."""
     text = records.mapInArrow(_to_warc, "value binary").select(F.col("value").cast("string"))
-    text.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
+    text.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(folder)
 
 
 def _warc_header(archive: int, data: bytes, at: int, last: bool) -> Header | None:
