@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from tickflow.operators import ordering
 from tickflow.operators.evaluation import evaluate_scores
-from tickflow.operators.ordering import with_range_bucket
+from tickflow.operators.ordering import in_ranges, positions, running_totals
 from tickflow.operators.service import replay_freshness
 from tickflow.sources.schemas import FEATURES
 from tickflow.sources.store import read_feature_store, write_feature_store
@@ -36,8 +37,22 @@ def test_store_is_replaced_whole_or_by_date(spark, tmp_path):
 
 def test_one_extreme_value_leaves_ranges_even(spark):
     values = spark.range(10_000).select(F.when(F.col("id") == 0, 1e12).otherwise(F.col("id").cast("double")).alias("x"))
-    sizes = [r["count"] for r in with_range_bucket(values, [], F.col("x"), 256).groupBy("_bucket").count().collect()]
-    assert len(sizes) > 250 and max(sizes) < 200
+    sizes = [r["count"] for r in in_ranges(values, ["x"], 40).groupBy("_range").count().collect()]
+    assert len(sizes) > 240 and max(sizes) < 200
+
+
+def test_more_rows_make_more_ranges(spark):
+    ranges = [in_ranges(spark.range(n), ["id"], 100).select("_range").distinct().count() for n in (50, 1_000, 4_000)]
+    assert ranges[0] == 1 and ranges[1] > 8 and ranges[2] > 35
+
+
+def test_positions_and_totals_cross_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordering.in_ranges, "__defaults__", (50,))
+    rows = spark.range(1_000).select((F.col("id") % 7).alias("g"), (F.col("id") * 37 % 500).alias("x"), F.col("id").alias("y"))
+    plain = rows.toPandas().sort_values(["g", "x", "y"])
+    want = {(r.g, r.x, r.y): (p, n, t) for r, p, n, t in zip(plain.itertuples(), plain.groupby("g").cumcount(), plain.groupby("g").x.transform("size"), plain.groupby("g").y.cumsum())}
+    got = running_totals(positions(rows, ["x", "y"], ["g"]), ["g"], ["x", "y"], {"total": F.col("y")}).collect()
+    assert {(r.g, r.x, r.y): (r.pos, r.pos_count, r.total) for r in got} == want
 
 
 def test_model_without_scores_has_zero_rows(spark):

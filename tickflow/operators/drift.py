@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.operators.ordering import with_range_bucket
+from tickflow.operators.ordering import in_ranges
 from tickflow.operators.quantiles import quantile_columns
 from tickflow.operators.reports import pearson
 from tickflow.sources.schemas import MODEL_FEATURES
@@ -144,13 +144,13 @@ def feature_correlations(ds: DataFrame) -> DataFrame:
     return wide.select("dataset", F.inline(arr))
 
 
-def wasserstein_drift(ds: DataFrame, std_floor: float = 0.001, buckets: int = 256) -> DataFrame:
+def wasserstein_drift(ds: DataFrame, std_floor: float = 0.001) -> DataFrame:
     """Normed first Wasserstein distance per numeric column; drift at 0.1.
 
     Area between the two empirical distribution functions: over the sorted
     distinct values v_k, the sum of |F_ref(v_k) - F_cur(v_k)| (v_{k+1} - v_k),
     divided by max(population std of the reference values, ``std_floor``).
-    Running shares come from range-bucketed running totals per column.
+    Running shares come from running totals over stored ranges per column.
     """
     num = numeric_long(ds).where(F.col("value").isNotNull() & ~F.isnan("value"))
     counts = num.groupBy("column", "value").agg(
@@ -161,19 +161,19 @@ def wasserstein_drift(ds: DataFrame, std_floor: float = 0.001, buckets: int = 25
         F.count_if(F.col("dataset") == "current").alias("nc"),
         F.stddev_pop(F.when(F.col("dataset") == "reference", F.col("value"))).alias("sd"),
     )
-    b = with_range_bucket(counts, ["column"], F.col("value"), buckets)
-    totals = b.groupBy("column", "_bucket").agg(F.sum("cr").alias("tr"), F.sum("cc").alias("tc"), F.min("value").alias("first"))
-    spec = Window.partitionBy("column").orderBy("_bucket")
+    b = in_ranges(counts, ["column", "value"])
+    totals = b.groupBy("column", "_range").agg(F.sum("cr").alias("tr"), F.sum("cc").alias("tc"), F.min("value").alias("first"))
+    spec = Window.partitionBy("column").orderBy("_range")
     totals = totals.select(
         "column",
-        "_bucket",
+        "_range",
         F.coalesce(F.sum("tr").over(spec.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("or"),
         F.coalesce(F.sum("tc").over(spec.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("oc"),
         F.lead("first").over(spec).alias("next_first"),
     )
-    w = Window.partitionBy("column", "_bucket").orderBy("value")
+    w = Window.partitionBy("column", "_range").orderBy("value")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    d = b.join(totals, ["column", "_bucket"]).select(
+    d = b.join(totals, ["column", "_range"]).select(
         "column",
         "value",
         (F.col("or") + F.sum("cr").over(run)).alias("rr"),

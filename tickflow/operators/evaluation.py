@@ -45,7 +45,6 @@ def pr_curve(scores: DataFrame, round_to: int | None = 12) -> DataFrame:
         per_score,
         ["model"],
         [F.col("threshold").desc()],
-        -F.col("threshold"),
         {"tp": F.col("pos"), "fp": F.col("neg")},
     )
     totals = scores.groupBy("model").agg(F.count_if(F.col("label") == 1).alias("positives"))

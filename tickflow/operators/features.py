@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import bars as B
 from tickflow.operators.labels import spike_label
 from tickflow.sources.schemas import FEATURE_COLUMNS
+from tickflow.sources.tables import stored
 
 
 @dataclass(frozen=True)
@@ -237,7 +238,6 @@ def build_features(
     ticks: DataFrame,
     cfg: FeatureConfig = FeatureConfig(),
     source: str = "replay",
-    persist: bool = True,
 ) -> DataFrame:
     """The 16-column feature table from coerced ticks.
 
@@ -246,11 +246,8 @@ def build_features(
     trailing volatility target, then a per-product quantile spike label.
     Empty input gives an empty frame with the 16 columns.
     """
-    feats = unlabeled_features(ticks, cfg)
-    if persist:
-        # The per-product label threshold reads the targets before the rows are
-        # labelled; keep the computed rows instead of recomputing the windows.
-        feats = feats.persist()
+    # The label thresholds read the targets before the rows are labelled.
+    feats = stored(unlabeled_features(ticks, cfg), "features")
     labelled = spike_label(feats, cfg.label_quantile)
     return labelled.withColumn("source", F.lit(source)).select(*FEATURE_COLUMNS)
 

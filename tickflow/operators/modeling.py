@@ -61,7 +61,7 @@ def time_split(frame: DataFrame, train: float = 0.6, validation: float = 0.2) ->
     Adds ``pos`` and ``split``.
     """
     order = [F.col(c).asc_nulls_first() for c in SPLIT_ORDER]
-    d = positions(frame, order, lead="window_end_ts", name="pos")
+    d = positions(frame, order)
     n = F.col("pos_count")
     cut1 = F.floor(n * F.lit(train))
     cut2 = F.floor(n * F.lit(train + validation))

@@ -1,105 +1,60 @@
 """Row positions and running totals in a total order, without one-partition windows.
 
-A window with no PARTITION BY (or partitioned by a hot key) runs in one task.
-Instead, approximate quantiles cut the rows into ranges of a numeric *lead* column
-(the first sort key, or a monotone function of it). Per-range totals form a
-small table; its running sums give every range's offset; the exact order is
-then resolved by a window inside each range only.
+A window with no PARTITION BY (or partitioned by a hot key) runs in one task. Instead,
+the rows are sorted over all and stored in ranges of about equal size, whose number grows
+with the rows. A small table with one row for each range then says what comes before it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from tickflow.sources.tables import stored
 
-def lead_value(df: DataFrame, c: str) -> Column:
-    """A double that orders like column ``c`` (timestamps as epoch microseconds)."""
-    t = df.schema[c].dataType
-    if isinstance(t, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
-    return F.col(c).cast("double")
+ROWS_PER_RANGE = 1_000_000
 
 
-def with_range_bucket(df: DataFrame, partition: Sequence[str], lead: Column, buckets: int, name: str = "_bucket") -> DataFrame:
-    """Number ranges of ``lead`` that hold about equally many rows of each partition group.
+def in_ranges(df: DataFrame, order: Sequence[str | Column], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """``df`` with ``_range``, numbered in ``order``, and ``_place``, the row's place in its range from 0.
 
-    Null leads get -1, so they sort before every range, as nulls-first does.
+    The result is stored, as the limits between ranges come from a sample that another run
+    would draw differently. Rows that are equal in ``order`` share a range.
     """
-    partition = list(partition)
-    coarse = math.isqrt(buckets)
-    shares = [k / (coarse * coarse) for k in range(1, coarse * coarse)]
-    d = df.withColumn("_lead", lead)
-    limits = d.groupBy(*partition).agg(F.percentile_approx("_lead", shares, 4 * buckets).alias("_limits"))
-    d = d.join(limits, partition, "left") if partition else d.crossJoin(F.broadcast(limits))
-    # First find the coarse range, then the fine one in it.
-    above = lambda values: F.size(F.filter(values, lambda x: x <= F.col("_lead")))
-    d = d.withColumn("_coarse", above(F.filter("_limits", lambda x, i: i % coarse == coarse - 1)))
-    fine = above(F.slice("_limits", F.col("_coarse") * coarse + 1, F.lit(coarse - 1)))
-    b = F.when(F.col("_lead").isNull(), F.lit(-1)).otherwise(F.col("_coarse") * coarse + fine)
-    return d.withColumn(name, b.cast("int")).drop("_lead", "_limits", "_coarse")
+    ranges = df.count() // rows_per_range + 1
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    return stored(placed.select("*", F.spark_partition_id().alias("_range"), place.alias("_place")), "ranges")
 
 
-def running_totals(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[Column],
-    lead: Column,
-    sums: dict[str, Column],
-    buckets: int = 256,
-) -> DataFrame:
+def running_totals(df: DataFrame, partition: Sequence[str], order: Sequence[str | Column], sums: dict[str, Column]) -> DataFrame:
     """Add running sums of ``sums`` in ``order`` within each ``partition`` group.
 
-    ``lead`` must be non-decreasing along ``order`` (e.g. the first sort key,
-    or its negation for a descending order). Each running sum includes the
-    current row; rows tied in ``order`` are summed in arbitrary order.
+    Each running sum includes the current row; rows tied in ``order`` are summed in
+    arbitrary order.
     """
-    partition = list(partition)
-    d = with_range_bucket(df, partition, lead, buckets)
-    for k, e in sums.items():
-        d = d.withColumn(f"_v_{k}", e)
-    totals = d.groupBy(*partition, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
-    before = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) if partition else Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *partition, "_bucket", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in sums]
-    )
-    d = d.join(offsets, [*partition, "_bucket"])
-    w = Window.partitionBy(*partition, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    for k in sums:
-        d = d.withColumn(k, F.col(f"_o_{k}") + F.sum(f"_v_{k}").over(w))
-    return d.drop("_bucket", *[f"_v_{k}" for k in sums], *[f"_o_{k}" for k in sums])
+    d = in_ranges(df.withColumns({f"_v_{k}": e for k, e in sums.items()}), [*partition, *order])
+    keys = [*partition, "_range"]
+    totals = d.groupBy(*keys).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
+    before = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in sums])
+    so_far = Window.partitionBy(*keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.join(offsets, keys).withColumns({k: F.col(f"_o_{k}") + F.sum(f"_v_{k}").over(so_far) for k in sums})
+    return d.drop("_range", "_place", *[f"_{part}_{k}" for k in sums for part in "vo"])
 
 
-def positions(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    lead: str,
-    partition: Sequence[str] = (),
-    name: str = "pos",
-    buckets: int = 256,
-) -> DataFrame:
+def positions(df: DataFrame, order: Sequence[str | Column], partition: Sequence[str] = (), name: str = "pos") -> DataFrame:
     """Add the 0-based position of every row in ``order`` within ``partition``.
 
-    ``lead`` names the first sort column (ascending). Rows tied on every
-    sort column get consecutive positions in arbitrary order.
+    ``<name>_count`` is the number of rows of the partition. Rows tied on every sort
+    column get consecutive positions in arbitrary order.
     """
-    partition = list(partition)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    d = with_range_bucket(df, partition, lead_value(df, lead), buckets)
-    counts = d.groupBy(*partition, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    spec = Window.partitionBy(*partition) if partition else Window.partitionBy(F.lit(0))
-    offsets = counts.select(
-        *partition,
-        "_bucket",
-        F.coalesce(F.sum("_c").over(spec.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_c").over(spec).alias("_n"),
-    )
-    d = d.join(offsets, [*partition, "_bucket"])
-    w = Window.partitionBy(*partition, "_bucket").orderBy(*order_cols)
-    return d.withColumn(name, (F.col("_off") + F.row_number().over(w) - 1).cast("bigint")).withColumnRenamed(
-        "_n", f"{name}_count"
-    ).drop("_bucket", "_off")
+    d = in_ranges(df, [*partition, *order])
+    keys = [*partition, "_range"]
+    counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_place").alias("_first"))
+    group = Window.partitionBy(*partition)
+    before = F.sum("_c").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*keys, (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_c").over(group).alias(f"{name}_count"))
+    return d.join(offsets, keys).withColumn(name, F.col("_place") + F.col("_shift")).drop("_range", "_place", "_shift")

@@ -25,7 +25,7 @@ def _series_key() -> Column:
 def with_series_positions(rows: DataFrame) -> DataFrame:
     """Add pos (0-based in series order per product) and n (rows of the product)."""
     order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
-    d = positions(rows, order, lead="window_end_ts", partition=["product_id"])
+    d = positions(rows, order, partition=["product_id"])
     return d.withColumnRenamed("pos_count", "n")
 
 

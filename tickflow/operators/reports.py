@@ -297,7 +297,7 @@ def downsample_series(features: DataFrame, target: int = 400, extra: tuple[str,
     """
     # Rows tied on time, source and mid are ordered by the remaining output columns.
     order = [F.col(c).asc_nulls_first() for c in ("window_end_ts", "source", "midprice", "realized_vol_60s", "label")]
-    d = positions(features, order, lead="window_end_ts", partition=["product_id"])
+    d = positions(features, order, partition=["product_id"])
     step = F.greatest(F.lit(1), F.floor(F.col("pos_count") / target))
     return d.where(F.pmod(F.col("pos"), step) == 0).select(
         "product_id", "pos", "window_end_ts", "source", "midprice", "realized_vol_60s", F.col("label").cast("bigint").alias("label"), *extra

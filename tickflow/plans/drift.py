@@ -55,13 +55,13 @@ def _per_column(ds: DataFrame) -> DataFrame:
 
 def dataset_drift(spark: SparkSession, root: str) -> DataFrame:
     """Dataset-level drift: ranking, drifted share and verdict."""
-    ds = datasets(spark, root).persist()
+    ds = datasets(spark, root)
     return D.dataset_drift(_per_column(ds))
 
 
 def retrain_triggers(spark: SparkSession, root: str, reference_f1: float = PM.SHIPPED_LOGISTIC_F1) -> DataFrame:
     """Whether to retrain: label drift, volatility drift or an F1 drop."""
-    ds = datasets(spark, root).persist()
+    ds = datasets(spark, root)
     js = D.jensen_shannon_drift(ds).where(F.col("column") == "label").select(F.col("score").alias("label_distance"))
     ws = D.wasserstein_drift(ds).where(F.col("column").isin("realized_vol_15s", "realized_vol_60s")).agg(
         F.max("score").alias("max_vol_drift")
@@ -79,7 +79,7 @@ def retrain_triggers(spark: SparkSession, root: str, reference_f1: float = PM.SH
 def drift_report(spark: SparkSession, root: str) -> DataFrame:
     """One report row per dataset column: profile of both datasets, the drift
     method, score and verdict, and the dataset-level verdict on every row."""
-    ds = datasets(spark, root).persist()
+    ds = datasets(spark, root)
     prof = D.column_profile(ds)
     ref = prof.where(F.col("dataset") == "reference").select(
         "column", *[F.col(c).alias(f"reference_{c}") for c in ("count", "missing_share", "distinct", "most_common", "mean", "std")]

@@ -277,7 +277,7 @@ def replay_page(spark: SparkSession, root: str, start: int = 0, count: int = 600
     order = [F.col(c).asc_nulls_first() for c in M.SPLIT_ORDER]
     from tickflow.operators.ordering import positions
 
-    d = positions(s, order, lead="window_end_ts")
+    d = positions(s, order)
     end = F.least(F.lit(start + count), F.col("pos_count"))
     page = d.where((F.col("pos") >= start) & (F.col("pos") < end))
     z = (F.col("realized_vol_60s") - F.lit(SHIPPED_BASELINE_MEAN)) / F.lit(SHIPPED_BASELINE_STD)
@@ -297,7 +297,7 @@ def replay_smoke_summary(spark: SparkSession, root: str, batch: int = 120) -> Da
     order = [F.col(c).asc_nulls_first() for c in M.SPLIT_ORDER]
     from tickflow.operators.ordering import positions
 
-    d = positions(s, order, lead="window_end_ts")
+    d = positions(s, order)
     z = (F.col("realized_vol_60s") - F.lit(SHIPPED_BASELINE_MEAN)) / F.lit(SHIPPED_BASELINE_STD)
     score = round_half_away(sigmoid(F.greatest(F.lit(-50.0), F.least(F.lit(50.0), z))), 4)
     threshold = 1.0 / (1.0 + math.exp(-SHIPPED_BASELINE_Z_THRESHOLD))

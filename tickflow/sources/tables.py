@@ -37,6 +37,17 @@ def spike_predictions(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("window_end_ts", parse_utc("window_end_ts", "window_end_ts"))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    What reads it several times doesn't compute it again, a lost executor costs nothing
+    that is already written, and no cached table is left behind.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for job output under the cluster's shared checkpoint folder.
 
