@@ -56,9 +56,9 @@ def test_matches_sequential_featurizer(spark, root):
 
 
 def test_long_chunks_stay_finite(spark):
-    from tickflow.operators.features import _grid_spec
+    from tickflow.operators.features import grid_spec
 
-    spec = _grid_spec(FeatureConfig(chunk_bars=10**6), ahead=1)
+    spec = grid_spec(FeatureConfig(chunk_bars=10**6), ahead=1)
     assert spec.chunk_bars + spec.back + spec.ahead <= 4900
 
 

@@ -18,9 +18,10 @@ grid itself is generated inside the partitions that already hold its chunk.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions import bar_index, bar_start
@@ -42,39 +43,48 @@ class GridSpec:
     partitions: int | None = None
 
 
-def _tick_order():
-    # Ticks are ordered by exchange time, then arrival time, then feed sequence.
-    return F.struct("event_ts", "ingest_ts", "source_sequence", "tick_pos")
+# Ticks are ordered by exchange time, then arrival time, then feed sequence.
+TICK_ORDER = ("event_ts", "ingest_ts", "source_sequence", "tick_pos")
+QUOTES = {"last_price": "price", "last_bid": "best_bid", "last_ask": "best_ask"}
 
 
-def _last_non_null(c: str):
-    key = _tick_order()
-    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), key))
+def partial_bars(ticks: DataFrame, bar_seconds: int = 1, order: Sequence[str] = TICK_ORDER, counts: Sequence[Column] = ()) -> DataFrame:
+    """Bars of some of the ticks, which :func:`merged_bars` can combine with those of others.
+
+    ``last_price``, ``last_bid`` and ``last_ask`` hold the last non-null value with its
+    place in ``order``. ``counts`` are further counts of ticks.
+    """
+    last = [F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value")))).alias(name) for name, c in QUOTES.items()]
+    counts = [F.count("price").alias("tick_count"), F.count(F.lit(1)).alias("rows"), *counts]
+    return ticks.withColumn("bar", bar_index("event_ts", bar_seconds)).groupBy("product_id", "bar").agg(*last, *counts)
+
+
+def combined_bars(parts: DataFrame) -> DataFrame:
+    """Partial bars of all ticks that several tables of partial bars stand for."""
+    counts = [c for c in parts.columns if c not in ("product_id", "bar", *QUOTES)]
+    return parts.groupBy("product_id", "bar").agg(*[F.max(c).alias(c) for c in QUOTES], *[F.sum(c).alias(c) for c in counts])
 
 
-def resample_bars(ticks: DataFrame, bar_seconds: int = 1) -> DataFrame:
+def merged_bars(parts: DataFrame) -> DataFrame:
+    """Bars as :func:`resample_bars` gives them, from any number of partial bars."""
+    return combined_bars(parts).withColumns({c: F.col(c)["value"] for c in QUOTES})
+
+
+def resample_bars(ticks: DataFrame, bar_seconds: int = 1, order: Sequence[str] = TICK_ORDER) -> DataFrame:
     """Left-closed, left-labelled bars holding at least one tick row.
 
     ``ticks`` must be coerced (UTC instants, NaN as null). Per bar: the last
     non-null price, bid and ask, each chosen on its own in tick order
-    (event_ts, ingest_ts, source_sequence); ``tick_count`` counts non-null
-    prices; ``rows`` counts tick rows. Repeated rows count again.
+    (event_ts, ingest_ts, source_sequence, or another ``order``); ``tick_count``
+    counts non-null prices; ``rows`` counts tick rows. Repeated rows count again.
     """
     if "tick_pos" not in ticks.columns:
         ticks = ticks.withColumn("tick_pos", F.lit(0))
     if "source_sequence" not in ticks.columns:
         ticks = ticks.withColumn("source_sequence", F.lit(None).cast("bigint"))
-    return (
-        ticks.withColumn("bar", bar_index("event_ts", bar_seconds))
-        .groupBy("product_id", "bar")
-        .agg(
-            _last_non_null("price").alias("last_price"),
-            _last_non_null("best_bid").alias("last_bid"),
-            _last_non_null("best_ask").alias("last_ask"),
-            F.count("price").alias("tick_count"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-    )
+    last = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(name) for name, c in QUOTES.items()]
+    counts = [F.count("price").alias("tick_count"), F.count(F.lit(1)).alias("rows")]
+    return ticks.withColumn("bar", bar_index("event_ts", bar_seconds)).groupBy("product_id", "bar").agg(*last, *counts)
 
 
 def bar_mid(bid, ask, price):

@@ -9,6 +9,7 @@ the one that laid out the chunks.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -21,6 +22,9 @@ from tickflow.sources.schemas import FEATURE_COLUMNS
 from tickflow.sources.tables import stored
 
 
+UNLABELED = [c for c in FEATURE_COLUMNS if c not in ("label", "source")]
+
+
 @dataclass(frozen=True)
 class FeatureConfig:
     """Feature parameters: bar length, target horizon, EWMA span, label quantile."""
@@ -41,7 +45,7 @@ class FeatureConfig:
         return max(10, self.horizon // 3)
 
 
-def _grid_spec(cfg: FeatureConfig, ahead: int) -> B.GridSpec:
+def grid_spec(cfg: FeatureConfig, ahead: int) -> B.GridSpec:
     """Chunk layout for the feature windows.
 
     The EWMA's closed form scales values by (1-a)^-m for up to a whole
@@ -95,20 +99,24 @@ def _carried_averages(alpha: float):
             if average is not None and pd.notna(c.first_bar):
                 past = (1.0 - alpha) ** (c.first_bar - last_bar)
                 shift = past / (past + alpha) * (average - c.first_return)
-            rows.append((c.product_id, c.chunk, average, returns, shift))
+            rows.append((c.product_id, c.chunk, average, last_bar, returns, shift))
             if pd.notna(c.last_bar):
                 average, last_bar, returns = c.last_average + c.last_share * shift, c.last_bar, returns + c.returns
-        return pd.DataFrame(rows, columns=["product_id", "chunk", "past_average", "past_returns", "shift"]).astype({"past_average": float})
+        return pd.DataFrame(rows, columns=["product_id", "chunk", "past_average", "past_bar", "past_returns", "shift"]).astype({"past_average": float})
 
     return run
 
 
-def with_ewma(df: DataFrame, alpha: float, next_start: Column) -> DataFrame:
+def with_ewma(df: DataFrame, alpha: float, next_start: Column, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``ewma_abs_return`` from each chunk's own average and the one handed to it.
 
     ``_own`` is the average over the chunk's rows alone and ``_share`` the part of its
     first value that is left in it. ``next_start`` is the first bar whose return the next
     chunk knows. One small row per chunk goes through the scan over a product's chunks.
+
+    ``average``, ``return_bar`` and ``returns`` say what the average is after each bar, at
+    which bar it last changed and how many returns are in it. ``earlier`` may give these
+    for a bar before the first chunk, so that a history needn't start at its beginning.
     """
     seen = F.when(F.col("return_1s").isNotNull(), F.col("bar"))
     handed = F.when(F.col("bar") < next_start, seen)
@@ -120,15 +128,19 @@ def with_ewma(df: DataFrame, alpha: float, next_start: Column) -> DataFrame:
         F.max_by("_share", handed).alias("last_share"),
         F.count(handed).alias("returns"),
     )
+    if earlier is not None:
+        known = {"first_bar": F.lit(None).cast("long"), "first_return": F.lit(None).cast("double"), "last_bar": F.col("return_bar"), "last_average": F.col("average"), "last_share": F.lit(0.0)}
+        chunks = chunks.unionByName(earlier.filter("returns > 0").withColumns(known).select(chunks.columns))
     carried = chunks.groupBy("product_id").applyInPandas(
-        _carried_averages(alpha), "product_id string, chunk long, past_average double, past_returns long, shift double"
+        _carried_averages(alpha), "product_id string, chunk long, past_average double, past_bar long, past_returns long, shift double"
     )
     value = F.when(F.col("_n") > 0, F.col("_own") + F.col("_share") * F.col("shift")).otherwise(F.col("past_average"))
     joined = df.join(carried, ["product_id", "chunk"])
-    return joined.withColumn("ewma_abs_return", F.when(F.col("_n") + F.col("past_returns") >= 3, value))
+    joined = joined.withColumns({"average": value, "returns": F.col("_n") + F.col("past_returns"), "return_bar": F.coalesce("_last_return", "past_bar")})
+    return joined.withColumn("ewma_abs_return", F.when(F.col("returns") >= 3, F.col("average")))
 
 
-def rolling_features(dense: DataFrame, cfg: FeatureConfig, spec: B.GridSpec) -> DataFrame:
+def rolling_features(dense: DataFrame, cfg: FeatureConfig, spec: B.GridSpec, earlier: DataFrame | None = None) -> DataFrame:
     """Add return_1s and the trailing-window features to chunked dense bars.
 
     Window sums, counts and standard deviations come from running totals
@@ -207,37 +219,24 @@ def rolling_features(dense: DataFrame, cfg: FeatureConfig, spec: B.GridSpec) ->
     tgt = _window_std(_next("_s1") - _lagged("_s1", h - 1), _next("_s2") - _lagged("_s2", h - 1), k)
     cols.append(F.when(k >= cfg.min_target, tgt).alias("sigma_future_60s"))
     # A chunk's first row has no return, as the row before it is missing there.
-    df = df.select(*cols, "abs_return", "_n", "_own", "_share")
-    return with_ewma(df, a, (F.col("chunk") + 1) * spec.chunk_bars - spec.back + 1)
+    last_return = F.coalesce(F.when(F.col("return_1s").isNotNull(), F.col("bar")), F.col("_prev_obs")).alias("_last_return")
+    df = df.select(*cols, "abs_return", "_n", "_own", "_share", last_return)
+    return with_ewma(df, a, (F.col("chunk") + 1) * spec.chunk_bars - spec.back + 1, earlier)
 
 
-def unlabeled_features(ticks: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+def unlabeled_features(ticks: DataFrame, cfg: FeatureConfig = FeatureConfig(), order: Sequence[str] = B.TICK_ORDER) -> DataFrame:
     """All feature columns but the label, one row per dense bar (home rows only)."""
-    sparse = B.resample_bars(ticks, cfg.bar_seconds)
-    spec = _grid_spec(cfg, ahead=1)
+    sparse = B.resample_bars(ticks, cfg.bar_seconds, order)
+    spec = grid_spec(cfg, ahead=1)
     feats = rolling_features(B.chunked_dense_bars(sparse, spec), cfg, spec).where("home")
-    return feats.select(
-        "window_end_ts",
-        "product_id",
-        "midprice",
-        "return_1s",
-        "spread_bps",
-        "tick_count_5s",
-        "tick_count_15s",
-        "tick_count_60s",
-        "realized_vol_15s",
-        "realized_vol_60s",
-        "price_range_15s",
-        "price_range_60s",
-        "ewma_abs_return",
-        "sigma_future_60s",
-    )
+    return feats.select(*UNLABELED)
 
 
 def build_features(
     ticks: DataFrame,
     cfg: FeatureConfig = FeatureConfig(),
     source: str = "replay",
+    order: Sequence[str] = B.TICK_ORDER,
 ) -> DataFrame:
     """The 16-column feature table from coerced ticks.
 
@@ -247,7 +246,7 @@ def build_features(
     Empty input gives an empty frame with the 16 columns.
     """
     # The label thresholds read the targets before the rows are labelled.
-    feats = stored(unlabeled_features(ticks, cfg), "features")
+    feats = stored(unlabeled_features(ticks, cfg, order), "features")
     labelled = spike_label(feats, cfg.label_quantile)
     return labelled.withColumn("source", F.lit(source)).select(*FEATURE_COLUMNS)
 

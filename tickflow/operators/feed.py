@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import not_nan, utc_text
 from tickflow.sources.schemas import ENVELOPE
+from tickflow.sources.tables import stored
 
 ROUTES = ("malformed", "control", "heartbeat", "data")
 TICK_NUMBERS = {
@@ -129,19 +130,28 @@ def heartbeat_reference(routed: DataFrame, timeout_s: int = 45) -> DataFrame:
     return d.withColumn("timed_out", (F.col("route") == "data") & late)
 
 
-def ingest_messages(messages: DataFrame, timeout_s: int = 45) -> DataFrame:
+def message_times(messages: DataFrame) -> DataFrame:
+    """``(message_id, connection_id, received_ts, route)``, all that checks of timing need."""
+    return route_messages(messages).select("message_id", "connection_id", "received_ts", "route")
+
+
+def ingest_messages(messages: DataFrame, times: DataFrame, timeout_s: int = 45) -> DataFrame:
     """Tick records from landed messages, skipping malformed, control, heartbeat
-    and heartbeat-timed-out messages."""
-    routed = route_messages(messages)
-    kept = heartbeat_reference(routed, timeout_s).where((F.col("route") == "data") & ~F.col("timed_out"))
-    return normalize_messages(kept)
+    and heartbeat-timed-out messages.
+
+    ``times`` are the :func:`message_times` of the messages, and of earlier ones of the
+    same connections if there were any.
+    """
+    kept = heartbeat_reference(times, timeout_s).where((F.col("route") == "data") & ~F.col("timed_out"))
+    kept = kept.select("message_id").distinct()  # redelivered messages are equal in all columns
+    return normalize_messages(parse_envelopes(messages.join(kept, "message_id", "left_semi")))
 
 
 def feed_gaps(messages: DataFrame, timeout_s: int = 45) -> DataFrame:
     """Stale periods per connection: silences longer than the timeout between
     consecutive messages, and data arriving more than the timeout after the
     last reference (the connection's first message or a heartbeat)."""
-    routed = route_messages(messages.distinct())
+    routed = stored(message_times(messages).distinct(), "message-times")
     d = last_before(routed, "connection_id", "received_ts", F.col("received_ts"), "prev_ts")
     gap = (F.unix_micros("received_ts") - F.unix_micros("prev_ts")) / 1e6
     silence = d.where(gap > timeout_s).select(

@@ -38,6 +38,9 @@ TICK = _s(
     ("raw_message", StringType()),
 )
 
+# Tick records of several capture sessions: numbered, without the raw message.
+OVERNIGHT_TICK = StructType([StructField("tick_id", LongType(), True), *TICK.fields[:-1]])
+
 TICK_NUMERIC = [
     "price",
     "best_bid",
@@ -193,6 +196,7 @@ SCRAPE_LINES = _s(("scrape_ts", TimestampType()), ("instance", StringType()), ("
 
 TABLES = {
     "ticks": TICK,
+    "overnight_ticks": OVERNIGHT_TICK,
     "feed_messages": FEED_MESSAGE,
     "bar_features": BAR_FEATURES_STORED,
     "spike_predictions": SPIKE_PREDICTIONS_STORED,

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickflow.functions import parse_utc
 from tickflow.sources.schemas import TICK
 
+# Without it, JSON keeps only milliseconds.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def tick_stream(spark: SparkSession, path: str, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
     """Tick files arriving under ``path`` as a stream, read with the tick schema."""
@@ -27,11 +30,15 @@ def topic_source(spark: SparkSession, schema, fmt: str = "kafka", **options) ->
 
     With ``fmt="kafka"`` the options name the brokers and topic
     (``kafka.bootstrap.servers``, ``subscribe``); reading starts from the
-    earliest offset, 500 records per trigger. Any source with a ``value``
-    column works the same way.
+    earliest offset, 500 records per trigger. With a file format, ``path`` is a
+    folder that holds the topic's records as files, oldest first.
     """
     reader = spark.readStream.format(fmt)
-    defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"} if fmt == "kafka" else {}
+    if fmt == "kafka":
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    else:
+        defaults = {"recursiveFileLookup": "true"}
+        reader = reader.schema("key string, value string")
     for k, v in {**defaults, **options}.items():
         reader = reader.option(k, v)
     raw = reader.load()
@@ -40,7 +47,7 @@ def topic_source(spark: SparkSession, schema, fmt: str = "kafka", **options) ->
 
 def topic_records(df: DataFrame, key: str = "product_id") -> DataFrame:
     """Rows as topic records: ``key`` and the whole row as one JSON ``value``."""
-    return df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+    return df.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": MICROSECONDS}).alias("value"))
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

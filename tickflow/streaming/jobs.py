@@ -6,16 +6,15 @@ callers choose the trigger (``run_to_end`` drains what is available).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from tickflow.functions import bar_index, bar_start, not_nan, parse_utc
-from tickflow.operators.features import FeatureConfig, build_features
+from tickflow.functions import not_nan, parse_utc
+from tickflow.operators.features import FeatureConfig
 from tickflow.operators.modeling import LogisticModel, model_frame
 from tickflow.operators.ticks import coerce_ticks, tick_midprice
-from tickflow.sources.schemas import FEATURE_COLUMNS, TICK
 from tickflow.streaming import run_to_end, with_event_time
+from tickflow.streaming.features import LiveFeatures
 
 
 # ------------------------------------------------------------------ bars
@@ -112,99 +111,10 @@ def run_spike_alerts(features: DataFrame, model: LogisticModel, out: str, checkp
     return run_to_end(alerts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
-# ------------------------------------------------------- feature-store refresh
+# ------------------------------------------------------- feature table
 
 
-def run_feature_refresh(
-    spark: SparkSession,
-    ticks: DataFrame,
-    tick_store: str,
-    feature_store: str,
-    feed: str,
-    checkpoint: str,
-    cfg: FeatureConfig = FeatureConfig(),
-):
-    """Keep a stored feature table equal to the batch featurizer over all ticks received.
-
-    Each micro-batch: (1) its ticks are written to ``tick_store`` under their
-    batch id (a replayed batch overwrites itself); (2) every product touched by
-    the batch is featurized again from all its stored ticks, so late ticks and
-    the new label threshold reach the table; (3) the product's partitions of
-    ``feature_store`` are replaced; (4) bars newer than the product's last
-    emitted bar, and followed by another bar, are appended once to ``feed``.
-    """
-    schema_cols = [f.name for f in TICK.fields]
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*schema_cols).write.mode("overwrite").parquet(f"{tick_store}/batch_id={batch_id}")
-        stored = spark.read.schema(TICK).parquet(tick_store)
-        touched = batch.select("product_id").distinct()
-        mine = stored.join(touched, "product_id", "left_semi")
-        feats = build_features(coerce_ticks(mine), cfg, source="live").persist()
-        (
-            feats.withColumn("part_product", F.col("product_id"))
-            .withColumn("date", F.to_date("window_end_ts"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part_product", "date")
-            .parquet(feature_store)
-        )
-        _emit_new_bars(spark, feats, feed, batch_id)
-        feats.unpersist()
-
-    writer = ticks.writeStream.foreachBatch(refresh)
-    return run_to_end(writer, checkpoint)
-
-
-def _emit_new_bars(spark: SparkSession, feats: DataFrame, feed: str, batch_id: int) -> None:
-    """Append each product's newly closed bars to the feed, once.
-
-    The high-water mark per product is the latest bar emitted so far; marks
-    are appended per batch id, so a replayed batch rewrites its own marks.
-    """
-    marks_path = f"{feed}/marks"
-    try:
-        marks = (
-            spark.read.schema("product_id string, emitted_to timestamp, batch_id long")
-            .parquet(marks_path)
-            .where(F.col("batch_id") < batch_id)
-            .groupBy("product_id")
-            .agg(F.max("emitted_to").alias("emitted_to"))
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        marks = spark.createDataFrame([], "product_id string, emitted_to timestamp")
-    last_bar = feats.groupBy("product_id").agg(F.max("window_end_ts").alias("last_bar"))
-    new = (
-        feats.join(marks, "product_id", "left")
-        .join(last_bar, "product_id")
-        .where(
-            (F.col("emitted_to").isNull() | (F.col("window_end_ts") > F.col("emitted_to")))
-            & (F.col("window_end_ts") < F.col("last_bar"))
-        )
-        .select(*FEATURE_COLUMNS)
-    ).persist()
-    new.write.mode("overwrite").parquet(f"{feed}/rows/batch_id={batch_id}")
-    moved = new.groupBy("product_id").agg(F.max("window_end_ts").alias("emitted_to"))
-    moved.write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
-    new.unpersist()
-
-
-def read_refreshed_store(spark: SparkSession, feature_store: str) -> DataFrame:
-    """The stored live feature table with its 16 columns."""
-    return spark.read.parquet(feature_store).select(*FEATURE_COLUMNS)
-
-
-__all__ = [
-    "stream_bars",
-    "run_stream_bars",
-    "product_status",
-    "run_product_status",
-    "spike_alerts",
-    "run_spike_alerts",
-    "run_feature_refresh",
-    "read_refreshed_store",
-    "bar_index",
-    "bar_start",
-]
+def run_feature_refresh(ticks: DataFrame, folder: str, cfg: FeatureConfig = FeatureConfig(), finish: bool = False) -> LiveFeatures:
+    """Keep the feature table at ``folder`` current over a stream of tick records."""
+    table = LiveFeatures(ticks.sparkSession, folder, cfg)
+    return table.follow(ticks, f"{folder}/checkpoint", lambda batch, batch_id: coerce_ticks(batch), finish)
