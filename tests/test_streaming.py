@@ -15,7 +15,7 @@ from tickflow.operators.features import FeatureConfig, build_features
 from tickflow.operators.ticks import coerce_ticks
 from tickflow.sources.schemas import FEED_MESSAGE, OVERNIGHT_TICK, TICK
 from tickflow.streaming.features import LiveFeatures
-from tickflow.streaming.feed import RECORD_ORDER, follow_ticks, publish_ticks, published_ticks
+from tickflow.streaming.feed import RECORD_ORDER, follow_ticks, publish_ticks, published_ticks, read_topic
 from tickflow.streaming.jobs import run_feature_refresh
 from tickflow.streaming.late import BarsWithDelay
 from tickflow.streaming.live import run_live_features
@@ -125,13 +125,8 @@ def test_live_path_survives_stops_and_repeated_records(spark, tmp_path):
     # A publisher that stopped before it noted its batch publishes the records once more.
     spark.read.schema("key string, value string").json(f"{folder}/topic/batch_id=1").write.json(f"{folder}/topic/again")
     table = follow_ticks(spark, folder, cfg, finish=True)
-    ticks = published_ticks(spark, folder).filter("message_id is not null").drop("batch_id")
-    once = spark.read.schema("key string, value string").json([f"{folder}/topic/batch_id={i}" for i in range(3)]).count()
-    assert once == want and ticks.count() > want
-    ticks = published_ticks(spark, f"{folder}/none").union(ticks.sample(0.0))
-    from tickflow.streaming.feed import read_topic
-
     ticks = read_topic(spark, f"{folder}/topic/batch_id=*").drop("published_batch", "copy")
+    assert ticks.count() == want < read_topic(spark, f"{folder}/topic/*").count()
     same(table.read(), build_features(coerce_ticks(ticks.withColumn("ingest_ts", F.col("ingest_ts").cast("string"))), cfg, "live", RECORD_ORDER))
 
 
@@ -193,7 +188,7 @@ def test_live_features_equal_a_plain_replay(spark, tmp_path, cuts):
             if r["product_id"] == product:
                 mid = (r["best_bid"] + 101) / 2 if r["best_bid"] else 100.0
                 ticks.append((datetime.fromisoformat(r["ingest_ts"]).timestamp(), mid, (101 - (r["best_bid"] or mid)) / mid * 1e4))
-        want = plain_live_rows(ticks)
+        want = plain_live_rows(sorted(ticks))
         assert sorted(second for p, second in got if p == product) == [row[0] for row in want]
         for second, *values in want:
             for name, value in zip(columns, values):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions import not_nan, utc_text
+from tickflow.functions import not_nan, parse_utc, utc_text
 from tickflow.sources.schemas import ENVELOPE
 from tickflow.sources.tables import stored
 
@@ -189,6 +189,39 @@ def feed_audit(ticks: DataFrame, min_messages: int = 100) -> DataFrame:
     )
 
 
+def collection_log(ticks: DataFrame) -> DataFrame:
+    """What was collected per event date and product, and how much of it more than once.
+
+    ``ticks`` are tick records as captured. ``repeated_ticks`` counts records that equal an
+    earlier one in all columns. Equal records are grouped by a digest first, which
+    also spreads the records of a hot product.
+    """
+    plain = [(F.col(c) + 0.0 if c in TICK_NUMBERS else F.col(c)).alias(c) for c in ticks.columns]  # -0.0 equals 0.0
+    typed = ticks.select(
+        F.to_date(F.substring("event_ts", 1, 10)).alias("event_date"),
+        F.sha2(F.to_json(F.struct(*plain)), 256).alias("record"),
+        "product_id",
+        parse_utc("event_ts", "event_ts").alias("event_ts"),
+        parse_utc("ingest_ts", "ingest_ts").alias("ingest_ts"),
+        "source_sequence",
+        "price",
+    )
+    priced = F.when(not_nan("price").isNotNull(), F.struct("event_ts", "ingest_ts", "source_sequence", "price"))
+    span = [F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"), F.min(priced).alias("first"), F.max(priced).alias("last")]
+    records = typed.groupBy("event_date", "product_id", "record").agg(F.count("*").alias("ticks"), *span)
+    log = records.groupBy("event_date", "product_id").agg(
+        F.sum("ticks").alias("ticks"),
+        F.count("*").alias("records"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.min("first")["price"].alias("first_price"),
+        F.max("last")["price"].alias("last_price"),
+    )
+    change = (F.try_divide(F.col("last_price"), F.col("first_price")) - 1) * 100
+    repeated = (F.col("ticks") - F.col("records")).alias("repeated_ticks")
+    return log.select("event_date", "product_id", "ticks", repeated, "start_ts", "end_ts", "first_price", "last_price", change.alias("change_pct"))
+
+
 def capture_counts(captures: DataFrame) -> DataFrame:
     """Rows, priced rows and archive rows per product of a combined capture set."""
     return captures.groupBy("product_id").agg(

@@ -6,6 +6,7 @@ curvature matrix); those are the only values that reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -52,16 +53,23 @@ def scoring_frame(features: DataFrame) -> DataFrame:
     return features.where(cond)
 
 
+def in_time_order(frame: DataFrame) -> DataFrame:
+    """Add each row's position ``pos`` in time order, and the number of rows ``pos_count``.
+
+    Rows are ordered by window_end_ts, product_id, source, then the remaining columns
+    ascending with nulls first.
+    """
+    return positions(frame, [F.col(c).asc_nulls_first() for c in SPLIT_ORDER], name="pos")
+
+
 def time_split(frame: DataFrame, train: float = 0.6, validation: float = 0.2) -> DataFrame:
     """Split by global row position in time order.
 
-    Rows are ordered by window_end_ts, product_id, source, then the remaining
-    columns ascending with nulls first. Positions below floor(n*train) are
+    Rows are ordered as by :func:`in_time_order`. Positions below floor(n*train) are
     'train', below floor(n*(train+validation)) 'validation', the rest 'test'.
     Adds ``pos`` and ``split``.
     """
-    order = [F.col(c).asc_nulls_first() for c in SPLIT_ORDER]
-    d = positions(frame, order)
+    d = in_time_order(frame)
     n = F.col("pos_count")
     cut1 = F.floor(n * F.lit(train))
     cut2 = F.floor(n * F.lit(train + validation))
@@ -202,66 +210,77 @@ def class_weights(train: DataFrame) -> DataFrame:
     )
 
 
-def fit_logistic(
+def fit_logistic(train: DataFrame, features: list[str] = MODEL_FEATURES, C: float = 1.0, max_iter: int = 50, tol: float = 1e-8) -> LogisticModel:
+    """The model of :func:`fit_logistic_groups` for all rows together."""
+    return fit_logistic_groups(train.withColumn("_all", F.lit(0)), "_all", features, C, max_iter, tol)[0]
+
+
+def fit_logistic_groups(
     train: DataFrame,
+    group: str,
     features: list[str] = MODEL_FEATURES,
     C: float = 1.0,
     max_iter: int = 50,
-    tol: float = 1e-10,
-) -> LogisticModel:
-    """Class-weighted L2 logistic regression on standardized features.
+    tol: float = 1e-8,
+) -> dict[object, LogisticModel]:
+    """Class-weighted L2 logistic regressions on standardized features, one for each ``group``.
 
     Minimizes 0.5 (|w|^2 + b^2) + C sum_i c_i log(1 + exp(-s_i (w.x_i + b))),
-    with s_i = 2 y_i - 1, x standardized by train mean and population std, and
-    c_i the balanced weight of the row's class. The intercept is penalized as
-    well, so the fit is a Newton iteration over the exact objective: each step
-    is one distributed aggregation of the gradient and the 11x11 curvature.
+    with s_i = 2 y_i - 1, x standardized by the group's mean and population std, and
+    c_i the balanced weight of the row's class. The intercept is penalized as well, so
+    the fit is a Newton iteration over the exact objective. Each step is one pass over
+    the rows of all groups, which sums the objective, its gradient and its curvature by
+    group; a step that would raise the objective is halved. Fails if a group has not
+    converged after ``max_iter`` passes. Groups are few.
     """
     k = len(features) + 1
-    stats = {r["feature"]: (r["mean"], r["scale"]) for r in standardize_stats(train, features).collect()}
-    weights = {r["label"]: r["weight"] for r in class_weights(train).collect()}
-    means = [float(stats[c][0]) for c in features]
-    scales = [float(stats[c][1]) for c in features]
-    z = [((F.col(c) - F.lit(m)) / F.lit(s)) for c, m, s in zip(features, means, scales)] + [F.lit(1.0)]
-    wcol = F.when(F.col("label") == 1, F.lit(float(weights.get(1, 0.0)))).otherwise(F.lit(float(weights.get(0, 0.0))))
-    data = train.select(*[e.alias(f"z{i}") for i, e in enumerate(z)], wcol.alias("c"), F.col("label").cast("double").alias("y"))
-    data = data.persist()
+    stats = [F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("scale")).alias(f"s{i}") for i, c in enumerate(features)]
+    rows = train.groupBy(group).agg(*stats, F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("positives")).collect()
+    models = {r[group]: LogisticModel(list(features), [r[f"s{i}"].mean for i in range(k - 1)], [r[f"s{i}"].scale or 1.0 for i in range(k - 1)], [], 0.0) for r in rows}
+    weight = {r[group]: [r.n / (2.0 * n) if n else 0.0 for n in (r.n - r.positives, r.positives)] for r in rows}
     spark = train.sparkSession
-    theta_schema = ", ".join(f"t{i} double" for i in range(k))
+
+    def per_group(name: str, values: dict[object, list[float]]) -> DataFrame:
+        return F.broadcast(spark.createDataFrame([(g, v) for g, v in values.items()], f"`{group}` {train.schema[group].dataType.simpleString()}, {name} array<double>"))
+
+    data = train.join(per_group("_m", {g: m.means for g, m in models.items()}), group).join(per_group("_s", {g: m.scales for g, m in models.items()}), group).join(per_group("_c", weight), group)
+    z = [((F.col(c) - F.get("_m", F.lit(i))) / F.get("_s", F.lit(i))).alias(f"z{i}") for i, c in enumerate(features)]
+    data = data.select(group, *z, F.lit(1.0).alias(f"z{k - 1}"), F.get("_c", (F.col("label") == 1).cast("int")).alias("c"), F.col("label").cast("double").alias("y")).persist()
+
     margin = F.lit(0.0)
     for i in range(k):
-        margin = margin + F.col(f"t{i}") * F.col(f"z{i}")
-    g_terms = [F.sum(F.col("r") * F.col(f"z{i}")).alias(f"g{i}") for i in range(k)]
-    h_terms = [
-        F.sum(F.col("v") * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)
-    ]
-    theta = np.zeros(k)
+        margin = margin + F.get("_t", F.lit(i)) * F.col(f"z{i}")
+    loss = F.sum(F.col("c") * (F.greatest(F.col("m"), F.lit(0.0)) - F.col("y") * F.col("m") + F.log1p(F.exp(-F.abs("m"))))).alias("loss")
+    gradient = [F.sum(F.col("c") * (F.col("p") - F.col("y")) * F.col(f"z{i}")).alias(f"g{i}") for i in range(k)]
+    curvature = [F.sum(F.col("v") * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+
+    accepted = {g: (np.zeros(k), math.inf) for g in models}
+    step = {g: np.zeros(k) for g in models}
     try:
         for _ in range(max_iter):
-            # The coefficients travel as a one-row table, so every iteration
-            # runs the same generated code.
-            coef = spark.createDataFrame([tuple(float(x) for x in theta)], theta_schema)
-            rows = data.crossJoin(F.broadcast(coef)).select(
-                *[f"z{i}" for i in range(k)], "c", "y", sigmoid(margin).alias("p")
-            ).select(
-                *[f"z{i}" for i in range(k)],
-                (F.col("c") * (F.col("p") - F.col("y"))).alias("r"),
-                (F.col("c") * F.col("p") * (1 - F.col("p"))).alias("v"),
-            )
-            row = rows.agg(*g_terms, *h_terms).collect()[0]
-            g = theta + C * np.array([row[f"g{i}"] or 0.0 for i in range(k)])
-            H = np.eye(k)
-            for i in range(k):
-                for j in range(i, k):
-                    H[i, j] += C * (row[f"h{i}_{j}"] or 0.0)
-                    H[j, i] = H[i, j]
-            step = np.linalg.solve(H, g)
-            theta = theta - step
-            if float(np.max(np.abs(step))) < tol:
-                break
+            # The coefficients travel as a small table, so every pass runs the same generated code.
+            trial = {g: accepted[g][0] - step[g] for g in step}
+            scored = data.join(per_group("_t", {g: t.tolist() for g, t in trial.items()}), group).withColumn("m", margin).withColumn("p", sigmoid(F.col("m")))
+            for r in scored.withColumn("v", F.col("c") * F.col("p") * (1 - F.col("p"))).groupBy(group).agg(loss, *gradient, *curvature).collect():
+                g, theta = r[group], trial[r[group]]
+                objective = 0.5 * float(theta @ theta) + C * r.loss
+                if objective > accepted[g][1] * (1 + 1e-12):
+                    step[g] = step[g] / 2
+                    continue
+                H = np.eye(k)
+                for i in range(k):
+                    for j in range(i, k):
+                        H[i, j] = H[j, i] = (i == j) + C * r[f"h{i}_{j}"]
+                accepted[g] = theta, objective
+                step[g] = np.linalg.solve(H, theta + C * np.array([r[f"g{i}"] for i in range(k)]))
+                if float(np.abs(step[g]).max()) < tol * max(1.0, float(np.abs(theta).max())):
+                    models[g].weights, models[g].intercept = (theta - step[g])[:-1].tolist(), float((theta - step[g])[-1])
+                    del step[g]
+            if not step:
+                return models
     finally:
         data.unpersist()
-    return LogisticModel(list(features), means, scales, [float(x) for x in theta[:-1]], float(theta[-1]))
+    raise RuntimeError(f"the logistic fit has not converged after {max_iter} passes for {sorted(map(str, step))}")
 
 
 def logistic_objective(train: DataFrame, model: LogisticModel, C: float = 1.0) -> float:

@@ -16,8 +16,8 @@ from tickflow.operators.features import FeatureConfig, build_features, dense_bar
 from tickflow.operators.labels import approx_spike_thresholds, spike_label
 from tickflow.operators.ticks import coerce_ticks
 from tickflow.sources.schemas import TICK
-from tickflow.sources.store import read_feature_store, write_feature_store
-from tickflow.sources.tables import bar_features, scratch_dir
+from tickflow.sources.store import read_feature_store, replace_date, write_feature_store
+from tickflow.sources.tables import bar_features, read_table, scratch_dir, stored
 from tickflow.sources.ticks import read_tick_table
 
 
@@ -38,6 +38,25 @@ def replay_ticks_to_features(spark: SparkSession, root: str, cfg: FeatureConfig
     return read_feature_store(spark, path)
 
 
+def feature_store_roundtrip(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store the features of several nights date by date, correct the latest date, and read all back.
+
+    Features are built over all dates together, so windows and label thresholds run across
+    midnight. The correction keeps the bars with trades in the last minute, marked as live.
+    """
+    overnight = coerce_ticks(read_table(spark, root, "overnight_ticks"))
+    feats = stored(build_features(overnight, order=("event_ts", "ingest_ts", "tick_id")), "overnight")
+    path = store or scratch_dir(spark, "feature-store")
+    dates = sorted(row[0] for row in feats.select(F.to_date("window_end_ts")).distinct().collect())
+    for date in dates:
+        replace_date(feats, path, date)
+    if dates:
+        replace_date(feats.filter("tick_count_60s > 0").withColumn("source", F.lit("live")), path, dates[-1])
+    else:
+        write_feature_store(feats, path)
+    return read_feature_store(spark, path, with_date=True).withColumnRenamed("date", "event_date")
+
+
 def features_from_tick_files(spark: SparkSession, paths, cfg: FeatureConfig = FeatureConfig(), source: str = "replay") -> DataFrame:
     """Feature table from NDJSON capture files (several files are one input)."""
     from tickflow.sources.ticks import scan_ticks

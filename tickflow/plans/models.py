@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from tickflow.functions import round_half_away, sigmoid
 from tickflow.operators import evaluation as E
 from tickflow.operators import modeling as M
-from tickflow.sources.schemas import MODEL_FEATURES
-from tickflow.sources.store import read_predictions_csv, write_predictions_csv
-from tickflow.sources.tables import bar_features, scratch_dir, spike_predictions
+from tickflow.operators.features import unlabeled_features, volatility_targets
+from tickflow.operators.quantiles import quantile_columns
+from tickflow.operators.ticks import coerce_ticks
+from tickflow.sources.schemas import FEATURE_COLUMNS, MODEL_FEATURES
+from tickflow.sources.store import read_feature_store, read_predictions_csv, write_feature_store, write_predictions_csv
+from tickflow.sources.tables import bar_features, scratch_dir, spike_predictions, stored
+from tickflow.sources.ticks import read_tick_table
 
 # Parameters of the shipped z-score baseline: train mean and std of realized_vol_60s,
 # and its best-F1 threshold in z units.
@@ -153,12 +157,16 @@ def train_spike_classifiers(spark: SparkSession, root: str, out: str | None = No
     Also writes the test predictions (CSV), the model bundle and a run record
     (run, parameters, metrics) under ``out``.
     """
-    started = int(time.time() * 1000)
-    out = out or scratch_dir(spark, "training")
-    split = _split(spark, root).persist()
+    return train_on_split(_split(spark, root), out or scratch_dir(spark, "training"))
+
+
+def train_on_split(split: DataFrame, out: str) -> DataFrame:
+    """Both models' test metrics on a frame that :func:`time_split` has split; see above for ``out``."""
+    spark, started = split.sparkSession, int(time.time() * 1000)
+    split = split.persist()
     try:
-        base = _fit_baseline(split).first()
         model = _fit_logistic(split)
+        base = _fit_baseline(split).first()
         save_bundle(spark, model, f"{out}/model")
         preds = _scored_test(split, model, base["mean"], base["std"]).persist()
         try:
@@ -175,6 +183,66 @@ def train_spike_classifiers(spark: SparkSession, root: str, out: str | None = No
     return result
 
 
+def train_forecast_from_ticks(spark: SparkSession, root: str, out: str | None = None, q: float = 0.75) -> DataFrame:
+    """Train both models from ticks on the volatility of the next 60 bars, which no feature overlaps.
+
+    One threshold for all products labels a bar. The labelled features are stored under
+    ``out`` beside what training writes there.
+    """
+    out = out or scratch_dir(spark, "forecast")
+    typed = coerce_ticks(read_tick_table(spark, root))
+    targets = volatility_targets(typed).select("product_id", "window_end_ts", F.col("sigma_forward_60s").alias("sigma_future_60s"))
+    features = stored(unlabeled_features(typed).drop("sigma_future_60s").join(targets, ["product_id", "window_end_ts"]), "forecast")
+    tau = quantile_columns(features, [], "sigma_future_60s", {"tau": q}).select("tau")
+    label = (F.col("sigma_future_60s") >= F.col("tau") - 1e-12).cast("int")
+    labelled = features.crossJoin(F.broadcast(tau)).select("*", label.alias("label"), F.lit("replay").alias("source"))
+    write_feature_store(labelled.select(*FEATURE_COLUMNS), f"{out}/features")
+    usable = read_feature_store(spark, f"{out}/features").filter("sigma_future_60s is not null")
+    return train_on_split(M.time_split(M.model_frame(usable)), out)
+
+
+def rolling_window_cv(spark: SparkSession, root: str, blocks: int = 10, train: int = 3) -> DataFrame:
+    """Test metrics of both models, trained anew on a window that rolls through time.
+
+    The rows in time order are cut into ``blocks`` equal blocks. Each fold trains on
+    ``train`` of them, validates on the next one and tests on the one after. All folds are
+    fitted together. A fold in which a part lacks a label has null metrics.
+    """
+    frame = M.in_time_order(model_frame(spark, root))
+    block = F.floor((blocks * (F.col("pos") + 1) - 1) / F.col("pos_count")).cast("int")
+    folds = F.sequence(F.greatest(F.col("_block") - train - 1, F.lit(0)), F.least(F.col("_block"), F.lit(blocks - train - 2)))
+    rows = frame.withColumn("_block", block).filter(F.col("_block") - train - 1 <= blocks - train - 2).withColumn("fold", F.explode(folds))
+    age = F.col("_block") - F.col("fold")
+    rows = stored(rows.select("fold", "label", *MODEL_FEATURES, F.when(age < train, "train").when(age == train, "validation").otherwise("test").alias("split")), "folds")
+
+    parts = ("train", "validation", "test")
+    counts = rows.groupBy("fold").agg(*[F.count_if(F.col("split") == p).alias(f"rows_{p}") for p in parts], *[F.count_if((F.col("split") == p) & (F.col("label") == y)).alias(f"{p}_{y}") for p in parts for y in (0, 1)])
+    counts = {r.fold: r for r in counts.collect()}  # one row a fold
+    whole = [fold for fold, r in counts.items() if all(r[f"{p}_{y}"] for p in parts for y in (0, 1))]
+    metrics = {}
+    if whole:
+        rows = rows.filter(F.col("fold").isin(whole))
+        trained = rows.filter("split = 'train'")
+        models = M.fit_logistic_groups(trained, "fold")
+        stats = {r.fold: r for r in trained.groupBy("fold").agg(F.avg("realized_vol_60s").alias("mean"), F.stddev_samp("realized_vol_60s").alias("std")).collect()}
+        score = {"baseline": F.lit(None), "logistic": F.lit(None)}
+        for fold in whole:
+            z = M.baseline_z(None, stats[fold].mean, stats[fold].std or 1e-8)
+            score = {name: F.when(F.col("fold") == fold, s).otherwise(score[name]) for name, s in (("baseline", z), ("logistic", models[fold].probability()))}
+        pairs = F.array(*[F.struct(F.concat(F.lit(f"{name} "), F.col("fold").cast("string")).alias("model"), s.cast("double").alias("score")) for name, s in score.items()])
+        scores = stored(rows.filter("split <> 'train'").select("split", "label", F.inline(pairs)), "scores")
+        names = {f"{name} {fold}": 0.0 for fold in whole for name in score}
+        best = E.best_f1_threshold(E.pr_curve(scores.filter("split = 'validation'"), round_to=None), list(names), names)
+        thresholds = {r.model: r.threshold for r in best.collect()}
+        metrics = {r.model: r for r in E.evaluate_scores(scores.filter("split = 'test'"), thresholds, round_to=None).collect()}
+    result = []
+    for fold in range(blocks - train - 1):
+        for name in ("baseline", "logistic"):
+            m, sizes = metrics.get(f"{name} {fold}"), counts.get(fold)
+            result.append((fold, name, *((m.threshold, m.pr_auc, m.f1, m.positive_rate) if m else (None,) * 4), *(sizes[f"rows_{p}"] if sizes else 0 for p in parts)))
+    return spark.createDataFrame(result, "fold int, model string, threshold double, pr_auc double, f1 double, positive_rate double, rows_train long, rows_validation long, rows_test long")
+
+
 def _record_run(spark: SparkSession, out: str, started: int, model: M.LogisticModel, base, result: DataFrame) -> None:
     run = uuid.uuid4().hex
     ended = int(time.time() * 1000)

@@ -6,6 +6,8 @@ single dates.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -27,10 +29,18 @@ def write_feature_store(features: DataFrame, path: str, keep_other_dates: bool =
     )
 
 
-def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read the store back with the 16 feature columns, without the date folder column."""
+def replace_date(features: DataFrame, path: str, date: datetime.date) -> None:
+    """Make the rows of ``features`` on ``date`` all that the store holds of that date, even if there are none.
+
+    Files of other dates stay as they are.
+    """
+    features.filter(F.to_date("window_end_ts") == F.lit(date)).write.mode("overwrite").parquet(f"{path}/date={date}")
+
+
+def read_feature_store(spark: SparkSession, path: str, with_date: bool = False) -> DataFrame:
+    """Read the store back with the 16 feature columns, and before them the bar's ``date`` if wanted."""
     schema = StructType(schemas.FEATURES.fields + [StructField("date", DateType())])
-    return spark.read.schema(schema).parquet(path).select(*schemas.FEATURE_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*["date"] * with_date, *schemas.FEATURE_COLUMNS)
 
 
 def write_predictions_csv(preds: DataFrame, path: str) -> None:
