@@ -24,6 +24,8 @@ from tickflow.llm.hashing import STEP, mix
 #: Positions that count within a window of eleven words; each mask ignores other ones.
 MASKS = ((0, 1, 2, 5, 7, 8, 10), (0, 2, 3, 4, 7, 9, 10), (0, 1, 4, 5, 6, 8, 9))
 SPAN = 11
+#: Items of this many words up to the masks' span are looked up whole; any text may hold shorter ones by chance.
+SHORTEST = 5
 PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", bytes(range(97, 123)) + b" " * 32)
 HITS = "doc_id long, item_id long, n_matched int, n_substituted int, first_word int, last_word int"
 
@@ -48,6 +50,16 @@ def seeds(words: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def runs(words: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each window of ``length`` words, all of which count."""
+    n = max(len(words) - length + 1, 0)
+    total = np.full(n, 1000 + length, np.uint64)
+    for i in range(length):
+        total = (total + words[i : i + n]) * STEP
+        total ^= total >> np.uint64(32)
+    return total
+
+
 def best_stretch(same: np.ndarray) -> tuple[int, int, int]:
     """Score and ends of the stretch with the most equal words less different ones."""
     sums = np.concatenate(([0], np.cumsum(np.where(same, 1, -1))))
@@ -61,7 +73,9 @@ class SeedIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [(i, plain_words(t.encode())) for i, t in items]
-        entries = [(np.full(len(h), k), np.arange(len(h)), h) for k, (_, words) in enumerate(self.items) if len(words) for h in seeds(words)]
+        short = [SHORTEST <= len(words) < SPAN for _, words in self.items]
+        self.lengths = sorted({len(words) for (_, words), s in zip(self.items, short) if s})
+        entries = [(np.full(len(h), k), np.arange(len(h)), h) for k, (_, words) in enumerate(self.items) if len(words) for h in ([runs(words, len(words))] if short[k] else seeds(words))]
         item, place, seed = (np.concatenate(x) if entries else np.zeros(0, np.uint64) for x in (zip(*entries) if entries else ((), (), ())))
         order = np.argsort(seed, kind="stable")
         self.item, self.place, self.seed = item[order], place[order], seed[order]
@@ -74,7 +88,7 @@ class SeedIndex:
         if not len(words) or not len(self.seed):
             return []
         lines = set()
-        for found in seeds(words):
+        for found in [*seeds(words), *(runs(words, length) for length in self.lengths)]:
             places = np.flatnonzero(self.bitmap[found >> np.uint64(44)])
             low, high = (np.searchsorted(self.seed, found[places], side) for side in ("left", "right"))
             for p, a, b in zip(places[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
@@ -105,7 +119,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """One row for each document and benchmark item that share a passage.
 
     ``benchmark`` has an id and a text. A passage's score, equal words less
-    substituted ones, must reach ``least``, or for a shorter item its whole length.
+    substituted ones, must reach ``least``, or for a shorter item its whole length. An item
+    of fewer than five words is found only in a text that has no more than it.
     ``first_word`` and ``last_word`` say where the passage lies in the document, in
     words without punctuation. Null and empty texts overlap with nothing, items with a
     null id or text are left out, repeated rows give repeated results, and of several

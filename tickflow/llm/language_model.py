@@ -100,9 +100,10 @@ def _asked(shards: int):
                 pairs, places, _ = _pairs(words, tokens, np.array(row["lengths"]))
                 for kind, keys, own in ((0, words, tokens), (1, pairs, places)):
                     counts = np.bincount(own, minlength=len(keys)).astype(np.uint32)
-                    cuts = np.searchsorted(keys, np.arange(1, shards, dtype=np.uint64) << np.uint64(64 - bits))
+                    owners = keys >> np.uint64(63 - bits) >> np.uint64(1)
+                    cuts = np.flatnonzero(owners[1:] != owners[:-1]) + 1
                     packed = keys.view(np.uint8).reshape(-1, 8) if kind == 0 else ((keys << np.uint64(bits)) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
-                    parts = [(k, p, c) for k, (p, c) in enumerate(zip(np.split(packed, cuts), np.split(counts, cuts))) if len(p)]
+                    parts = list(zip(owners[np.concatenate(([0], cuts))].tolist(), np.split(packed, cuts), np.split(counts, cuts)))
                     n = len(parts)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([k for k, _, _ in parts], pa.int32()), pa.array([kind] * n, pa.int32()), pa.array([row["block"]] * n), pa.array([row["fold"]] * n, pa.int32()), pa.array([p.tobytes() for _, p, _ in parts], pa.binary()), pa.array([c.tobytes() if row["fold"] != UNSEEN else b"" for _, _, c in parts], pa.binary())],

@@ -92,6 +92,9 @@ def _halves(keys: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(keys.to_pylist()), np.uint64).reshape(-1, 2)
 
 
+SHARD_LINES = 200_000
+
+
 def line_key(line: bytes, min_chars: int) -> bytes | None:
     """Digest of a line without outer ASCII white space and with A-Z lower-cased; null for a short line."""
     line = line.strip().lower()
@@ -100,9 +103,11 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
     return xxhash.xxh3_128_digest(line)
 
 
-def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, shards: int = 1024) -> DataFrame:
+def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, shards: int = 1 << 30) -> DataFrame:
     """``(key, shard, doc_id)`` for the distinct lines that each document holds.
 
+    An index joins neighbouring ``shards`` until they fit its size.
+
     Rows with a null id or text hold no lines.
     """
 
@@ -121,9 +126,14 @@ def document_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 class LineIndex:
-    """Reference counts and filters of the lines in a corpus that grows and shrinks."""
+    """Reference counts and filters of the lines in a corpus that grows and shrinks.
 
-    def __init__(self, spark: SparkSession, min_docs: int = 3):
+    There are ``shards`` filters, each of which is held by one task at a time; there should
+    be one for every ``SHARD_LINES`` lines that are expected.
+    """
+
+    def __init__(self, spark: SparkSession, min_docs: int = 3, shards: int = 64):
+        self.shards = shards
         self.work = Workspace(spark, "line-index")
         self.min_docs = min_docs
         self.log = spark.createDataFrame([], f"{LINES}, change long")
@@ -132,7 +142,10 @@ class LineIndex:
 
     def add(self, lines: DataFrame) -> None:
         """Count the lines of new documents, as ``document_lines`` returns them."""
-        self._change(lines.withColumn("change", F.lit(1).cast("long")))
+        self._change(self._sharded(lines).withColumn("change", F.lit(1).cast("long")))
+
+    def _sharded(self, lines: DataFrame) -> DataFrame:
+        return lines.withColumn("shard", F.col("shard") % self.shards)
 
     def delete(self, ids: DataFrame) -> None:
         """Take back all lines of the documents whose ids are in the only column of ``ids``."""
@@ -153,7 +166,7 @@ class LineIndex:
 
     def repeats(self, lines: DataFrame) -> DataFrame:
         """``(key, last_id)`` for those of the given lines that enough documents hold."""
-        asked = lines.select("shard", "key").distinct()
+        asked = self._sharded(lines).select("shard", "key").distinct()
         possible = asked.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(_probed, "key binary")
         return self.repeated.select("key", "last_id").join(possible, "key", "left_semi")
 
@@ -211,8 +224,8 @@ def drop_repeated_lines(docs: DataFrame, lines: DataFrame, index: LineIndex, id_
 def shared_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how many lines it has, how many go as repeats, and a digest of the text that stays."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    index = LineIndex(spark)
-    lines = index.work.keep(document_lines(docs))
+    lines = Workspace(spark, "lines").keep(document_lines(docs))
+    index = LineIndex(spark, shards=lines.count() // SHARD_LINES + 1)
     index.add(lines)
     kept = drop_repeated_lines(docs, lines, index)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -55,15 +55,22 @@ def _copies(table: pa.Table) -> pa.Table:
     """Whole repetitions for all documents of a lane, and one more for some.
 
     From the largest document to the smallest, each is taken once more if that brings
-    the words taken closer to those due; the small ones at the end even out the rest. Chance decides about the largest, which
-    would always or never be taken otherwise.
+    the words taken closer to those due; the small ones at the end even out the rest. The
+    largest is taken if the others could not make up for it, and left if it alone is too
+    much. Otherwise chance decides, as it would always or never be taken without.
     """
     table = table.take(pc.sort_indices(table, [("_size", "descending"), ("_order", "ascending")]))
-    copies, due = [], 0.0
+    copies, due, total = [], 0.0, pc.sum(table["_size"]).as_py() or 0
     for size, source_size, target, order in zip(*(table[x].to_pylist() for x in ("_size", "source_size", "target", "_order"))):
         epochs = target / source_size if source_size else 0.0
-        due += size * (epochs - math.floor(epochs))
-        extra = size > 0 and epochs > math.floor(epochs) and due >= size * (0.5 if copies else (order % 1_000_003 + 1) / 1_000_003)
+        share = epochs - math.floor(epochs)
+        due += size * share
+        if copies:
+            extra = due >= 0.5 * size
+        else:
+            missing, too_much = total * share - (total - size), size - total * share
+            extra = missing > too_much if max(missing, too_much) > 0 else due >= size * (order % 1_000_003 + 1) / 1_000_003
+        extra = extra and size > 0 and share > 0
         due -= size * extra
         copies.append(math.floor(epochs) + extra)
     return table.drop_columns(["_order", "_lane"]).append_column("copies", pa.array(copies, pa.int32()))

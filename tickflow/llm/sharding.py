@@ -19,7 +19,7 @@ LANES = 16
 FILE_ROWS = 10_000
 
 
-def document_size(column: str) -> Column:
+def document_size(column: str | Column) -> Column:
     """Stored size of a text: its UTF-8 bytes and eight for its length."""
     return (F.coalesce(F.octet_length(column), F.lit(0)) + 8).cast("long")
 
@@ -83,10 +83,10 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, old_shards: int, id
     the new ones are replaced.
     """
     work = Workspace(docs.sparkSession, "reshard")
-    docs = docs.drop("old_shard", "shard", "slot")
+    kept = [c for c in docs.columns if c not in ("old_shard", "shard", "slot")]
+    docs = docs.select(F.struct(*kept).alias("row"), F.struct(id_col, text_col).alias("own"), old_shard.cast("int").alias("old_shard"))
     files = -(-docs.count() // (shards * FILE_ROWS)) + 4
-    mark = F.xxhash64(id_col, text_col)
-    docs = docs.withColumns({"old_shard": old_shard.cast("int"), "_size": document_size(text_col), "_mark": mark})
+    docs = docs.withColumns({"_size": document_size(F.col("own")[text_col]), "_mark": F.xxhash64(F.col("own")[id_col], F.col("own")[text_col])}).drop("own")
     docs = docs.withColumns({"_block": (F.floor(F.log2("_size")) * LANES + F.pmod("_mark", F.lit(LANES))).cast("int"), "_file": F.pmod(F.shiftrightunsigned("_mark", 8), F.lit(files)).cast("int")})
     counts = work.keep(docs.groupBy("old_shard", "_block", "_file").agg(F.sum("_size").alias("bytes"), F.count("*").alias("rows")))
     blocks = [tuple(r) for r in counts.groupBy("old_shard", "_block").agg(F.sum("bytes")).orderBy("old_shard", "_block").collect()]
@@ -98,7 +98,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, old_shards: int, id
     files = files.select("shard", "_file", before.alias("_before"))
     docs = docs.join(places, ["old_shard", "_block"]).join(files, ["shard", "_file"])
     slot = F.col("_before") + F.row_number().over(Window.partitionBy("shard", "_file").orderBy("_mark")) - 1
-    return docs.withColumn("slot", slot).select(*[c for c in docs.columns if c[0] != "_" and c not in ("shard", "old_shard")], "old_shard", "shard", "slot")
+    return docs.withColumn("slot", slot).select("row.*", "old_shard", "shard", "slot")
 
 
 def rewrite_shards(resharded: DataFrame, folder: str) -> DataFrame:

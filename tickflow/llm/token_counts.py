@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: So much white space in a row is encoded without the pattern, which would run out of stack.
+WHITE_SPACE = re.compile(r"[ \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 COUNTS = "section int, name string, start int, end int, n_tokens long"
 
 
@@ -34,6 +37,20 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's tokens.
+
+    The pattern takes a run of white space as one piece, but for its last character where
+    a word follows. Very long runs are cut out by that rule, so the tokens stay the same.
+    """
+    tokens, start = [], 0
+    for run in WHITE_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[start : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return tokens + encoding.encode_ordinary(text[start:])
+
+
 def line_sections(text: str) -> list[tuple[str | None, int, int]]:
     """Each line with its line break as a section without a name."""
     ends = np.cumsum([len(x) + 1 for x in text.split("\n")]).tolist()
@@ -44,7 +61,7 @@ def section_tokens(text: str, sections: list[tuple[str | None, int, int]], path:
     """Number of tokens of each section, given as (name, start, end) in characters, in order, not overlapping."""
     encoding, sizes = load_encoding(path)
     data = text.encode()
-    ends = np.cumsum(sizes[encoding.encode_ordinary(text)])
+    ends = np.cumsum(sizes[encode(encoding, text)])
     if len(data) > len(text):  # from bytes to the characters that hold them
         letters = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
         starts, ends = letters[np.concatenate(([0], ends[:-1])).astype(int)] - 1 if len(ends) else ends, letters[ends - 1]

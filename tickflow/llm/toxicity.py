@@ -26,14 +26,15 @@ from tickflow.llm.storage import Workspace
 YOU = frozenset("you your yours yourself du dich dir dein deine ihr euch tu toi te ton ta tes vous votre vos tú ti tus usted ustedes vosotros".encode().split())
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 CAPITALS = bytes(range(65, 91))
-DISGUISED = re.compile(rb"[A-Za-z]+[0-9@$!*.\-_]+[A-Za-z][A-Za-z0-9@$!*.\-_]*")
+#: Words in which a look-alike or a separator stands before a letter.
+DISGUISED = re.compile(rb"(?=[A-Za-z]*[0-9@$!*.\-_]+[A-Za-z])[A-Za-z0-9@$!][A-Za-z0-9@$!*.\-_]*")
 PLAIN_SPELLING = bytes.maketrans(b"013457@$!", b"oieastasi")
 FEATURES = 11
 
 
 def plain_spelling(word: bytes) -> bytes:
     """A disguised word with letters for look-alikes and without separators: ``1d.i0t`` reads ``idiot``."""
-    return word.lower().translate(PLAIN_SPELLING, b"*.-_")
+    return word.rstrip(b"!*.-_").lower().translate(PLAIN_SPELLING, b"*.-_")
 
 
 def text_features(text: bytes, lexicon: dict[bytes, float]) -> list[float]:
@@ -95,19 +96,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``labels`` has a document id and a 0/1 label. At most ``most_labelled`` of them,
     picked by hash, are learned from; every document is scored. Null and empty texts are
     scored by their features like others, null ids and repeated rows too. If the labels
-    name no documents or only one class, every score is the share of toxic labels.
+    name no documents or only one class, or are too few to learn and to calibrate from,
+    every score is the share of toxic labels.
     """
     work = Workspace(docs.sparkSession, "toxicity")
     picked = labels.toDF("_id", "toxic").dropna().dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(most_labelled)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     labelled = work.keep(texts.join(F.broadcast(picked), F.col("id") == F.col("_id")).select("id", "text", "toxic"))
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    if share in (0.0, 1.0):
+    calibrates = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(10)) < 3
+    parts = {r.calibrates: r.classes for r in labelled.groupBy(calibrates.alias("calibrates")).agg(F.countDistinct("toxic").alias("classes")).collect()}
+    if share in (0.0, 1.0) or parts.get(False) != 2 or True not in parts:
         return docs.select(id_col, F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
 
     lexicon = learn_lexicon(labelled)
     sample = work.keep(with_features(labelled, lexicon, ["id", "toxic"]).coalesce(8))
-    sample = sample.select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label"), (F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(10)) < 3).alias("calibrates"))
+    sample = sample.select(array_to_vector("features").alias("features"), F.col("toxic").cast("double").alias("label"), calibrates.alias("calibrates"))
     trees_model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.2, seed=1).fit(sample.filter("not calibrates"))
     margin = vector_to_array("rawPrediction")[1].alias("margin")
     curve = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(trees_model.transform(sample.filter("calibrates")).select(margin, "label"))
