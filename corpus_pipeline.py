@@ -3,6 +3,11 @@
 Rejects documents of low quality, keeps one of each group of near duplicates, takes out
 documents with benchmark passages, mixes the sources to their target weights and deals
 the result into shards of equal size.
+
+Every stage keeps the columns of the documents, whatever their names; the last adds
+``old_shard``, ``shard`` and ``slot`` in place of columns named so. Documents without text
+fail the quality rules. A null source counts as a source, repeated rows count again (but
+near-duplicate grouping knows documents by their id), and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.decontamination import drop_contaminated
-from tickflow.llm.mixing import mix_sources, repeat_documents
+from tickflow.llm.mixing import mix_sources, repeat_documents, word_count
 from tickflow.llm.near_duplicates import drop_near_duplicates
 from tickflow.llm.quality import quality_verdicts, trusted_documents
 from tickflow.llm.sharding import reshard, rewrite_shards
@@ -26,8 +31,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The verdicts are stored first: a filter on them would be pushed down through all
     the expressions that they come from, which takes the optimizer very long.
     """
-    judged = quality_verdicts(docs, trusted_documents(spark, sf_dir)).select(*docs.columns, "kept")
-    return Workspace(spark, "quality").keep(judged).filter("kept").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    judged = quality_verdicts(rows, trusted_documents(spark, sf_dir)).select("row", "kept")
+    return Workspace(spark, "quality").keep(judged).filter("kept").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +48,8 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
-    return repeat_documents(mix_sources(docs), docs.columns)
+    rows = docs.select("doc_id", "source", word_count("text").alias("words"), F.struct(*docs.columns).alias("row"))
+    return repeat_documents(mix_sources(rows, size_col="words"), ["row"]).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
