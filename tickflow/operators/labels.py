@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import finite
 from tickflow.operators.quantiles import approx_quantile_rank, quantile_columns
+from tickflow.sources.tables import stored
 
 
 def spike_thresholds(features: DataFrame, q: float = 0.75, target: str = "sigma_future_60s") -> DataFrame:
@@ -28,6 +29,7 @@ def spike_label(features: DataFrame, q: float = 0.75, target: str = "sigma_futur
     target or a product without tau gives 0. Adds ``tau`` and ``label``.
     """
     taus = thresholds if thresholds is not None else spike_thresholds(features, q, target)
+    taus = stored(taus, "thresholds")  # with a known size, so that a small table is broadcast and the features stay in place
     out = features.join(taus.select("product_id", "tau"), "product_id", "left")
     return out.withColumn(
         "label", F.when(finite(target) >= F.col("tau"), F.lit(1)).otherwise(F.lit(0)).cast("int")
@@ -39,6 +41,7 @@ def approx_spike_thresholds(features: DataFrame, q: float = 0.75, target: str =
     at most 1/accuracy) from a bounded-memory sketch, and the rows at or above it."""
     vals = features.select("product_id", finite(target).alias("t")).where(F.col("t").isNotNull())
     taus = approx_quantile_rank(vals, ["product_id"], "t", q, accuracy).withColumnRenamed("value", "tau")
+    taus = stored(taus, "thresholds")
     pos = vals.join(taus.select("product_id", "tau"), "product_id").groupBy("product_id").agg(
         F.count_if(F.col("t") >= F.col("tau")).alias("positives")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import clamp, finite
 from tickflow.operators.ordering import positions
+from tickflow.sources.tables import stored
 
 SERIES_ORDER = ["window_end_ts", "source", "midprice", "logistic_probability"]
 
@@ -40,6 +41,7 @@ def volatility_percentile(rows: DataFrame) -> DataFrame:
     latest = latest_rows(rows).select(
         "product_id", F.col("window_end_ts").alias("latest_ts"), F.col("realized_vol_60s").alias("latest_vol")
     )
+    latest = stored(latest, "latest")
     v = F.col("realized_vol_60s")
     counts = rows.join(latest, "product_id").groupBy("product_id", "latest_ts", "latest_vol").agg(
         F.count(v).alias("n"),

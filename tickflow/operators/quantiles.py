@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.sources.tables import stored
+
 _ALL = "__all_rows"
 
 
@@ -79,9 +81,11 @@ def exact_quantiles(
         ).alias("b"),
     ).select(*keys, "n", "b.quantile", "b.lo", "b.hi")
 
+    # Stored, the brackets have a known size; few groups are then broadcast and no value is shuffled to meet them.
+    brackets = stored(brackets, "brackets")
     side = F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0)
     counted = (
-        vals.join(F.broadcast(brackets) if no_keys else brackets, keys)  # without keys: one row for each quantile
+        vals.join(brackets, keys)
         .select(*keys, "n", "quantile", side.alias("side"), F.when(side == 0, F.col("v")).alias("bv"))
         .where(F.col("side") <= 0)
         .groupBy(*keys, "n", "quantile", "side", "bv")

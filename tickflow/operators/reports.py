@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickflow.functions import finite, not_nan, utc_text
 from tickflow.operators.ordering import positions
 from tickflow.operators.quantiles import exact_quantiles, quantile_columns
+from tickflow.sources.tables import stored
 
 SERIES_ORDER = ["window_end_ts", "source", "midprice", "logistic_probability"]
 
@@ -96,7 +97,7 @@ def box_stats_by_label(features: DataFrame, col: str = "ewma_abs_return") -> Dat
     """Quartiles, 1.5 IQR whiskers and outlier count of ``col`` per label, all rows."""
     v = features.select(F.col("label").cast("int").alias("label"), finite(col).alias("v")).where(F.col("v").isNotNull())
     q = quantile_columns(v, ["label"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = stored(q.withColumn("iqr", F.col("q3") - F.col("q1")), "quartiles")
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
     fences = v.join(q.select("label", "q1", "q3", "iqr"), "label").groupBy("label").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions import hour_ceiling, minute_ceiling
+from tickflow.operators.ordering import positions
 from tickflow.operators.quantiles import exact_quantiles
 
 # Upper bounds of the request-duration histogram buckets, in seconds.
@@ -161,8 +162,8 @@ def approx_latency_percentiles(log: DataFrame, accuracy: int = 1000) -> DataFram
 def error_breakdown(log: DataFrame) -> DataFrame:
     """Error texts by descending count, ties by text."""
     counts = log.where(F.col("error").isNotNull()).groupBy("error").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.orderBy(F.col("count").desc(), F.col("error").asc())
-    return counts.select(F.row_number().over(w).cast("bigint").alias("rank"), "error", "count")
+    ranked = positions(counts, [F.col("count").desc(), F.col("error").asc()])
+    return ranked.select((F.col("pos") + 1).alias("rank"), "error", "count")
 
 
 def replay_freshness(gauges: DataFrame, window_s: int = 300) -> DataFrame:
