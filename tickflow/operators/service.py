@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickflow.functions import hour_ceiling, minute_ceiling
 from tickflow.operators.ordering import positions
 from tickflow.operators.quantiles import exact_quantiles
+from tickflow.sources.tables import stored
 
 # Upper bounds of the request-duration histogram buckets, in seconds.
 LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, float("inf")]
@@ -290,3 +291,38 @@ def error_budget_burn(log: DataFrame, budget_share: float = 0.01) -> DataFrame:
         F.coalesce(c1 >= 0.02, F.lit(False)).alias("fast_alert"),
         F.coalesce(c6 >= 0.05, F.lit(False)).alias("slow_alert"),
     )
+
+
+def incident_report(log: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Each run of hours that burned the error budget fast, with its extent, cost and likely cause.
+
+    An incident covers the hours before its alerts, over all instances. The cause is the
+    most frequent kind of server error, that is the error text before its first colon.
+    The log is first reduced to one row for each hour and kind of error.
+    """
+    alerts = error_budget_burn(log).where("fast_alert")
+    run = F.unix_seconds("ts") - 3600 * F.row_number().over(Window.orderBy("ts"))
+    hours = stored(alerts.select("ts", "budget", run.alias("run")), "incidents")
+
+    def per_incident(df: DataFrame) -> DataFrame:
+        return df.withColumn("ts", hour_ceiling("ts")).join(hours.select("ts", "run"), "ts")
+
+    failed = (F.col("method") == "GET") & (F.col("endpoint") == "/health") & (~_status_class(200, 299) | F.col("status").isNull())
+    kind = F.when(F.col("status") >= 500, F.trim(F.substring_index("error", ":", 1)))
+    requests = per_incident(log).groupBy("run", kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 500).alias("server_errors"), F.count_if(failed).alias("failed_checks")
+    )
+    most = F.when(F.col("kind").isNotNull(), F.struct((-F.col("server_errors")).alias("fewest"), "kind"))
+    requests = requests.groupBy("run").agg(*[F.sum(c).alias(c) for c in ("requests", "server_errors", "failed_checks")], F.min(most)["kind"].alias("top_error"))
+    readings = per_incident(gauges).groupBy("run").agg(F.count_if(F.col("model_loaded") == 0).alias("unloaded"), F.count("model_loaded").alias("readings"))
+    extent = hours.groupBy("run").agg((F.min("ts") - F.expr("INTERVAL 1 HOUR")).alias("start_ts"), F.max("ts").alias("end_ts"), F.max_by("budget", "ts").alias("budget"))
+    return extent.join(requests, "run").join(readings, "run", "left").select(
+        "start_ts",
+        "end_ts",
+        "requests",
+        "server_errors",
+        "failed_checks",
+        (F.col("failed_checks") / F.col("budget")).alias("budget_spent"),
+        "top_error",
+        F.when(F.col("readings") > 0, F.col("unloaded") / F.col("readings")).alias("unloaded_share"),
+    )

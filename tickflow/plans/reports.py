@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.operators import calibration, episodes, parity
 from tickflow.operators import reports as R
 from tickflow.sources.tables import bar_features, read_table, spike_predictions
 
@@ -161,3 +162,18 @@ def export_dashboard_snapshot(spark: SparkSession, root: str, out: str | None =
     path = out or scratch_dir(spark, "dashboard-snapshot")
     doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(doc.schema).json(path)
+
+
+def spike_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Volatile periods and alarms as episodes: what was caught, how late, and what was false."""
+    return episodes.spike_episodes(prediction_outcomes(spark, root))
+
+
+def calibrate_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """True spike odds for each score of the classifier."""
+    return calibration.calibrate_probabilities(spike_predictions(spark, root))
+
+
+def replay_live_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Where features stored live part from those replayed for the same bars."""
+    return parity.replay_live_parity(bar_features(spark, root))

@@ -75,3 +75,8 @@ def slo_compliance(spark: SparkSession, root: str) -> DataFrame:
 def error_budget_burn(spark: SparkSession, root: str) -> DataFrame:
     """Hourly error-budget burn of health availability with burn alerts."""
     return S.error_budget_burn(_log(spark, root))
+
+
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents that burned the error budget fast, with extent, cost and likely cause."""
+    return S.incident_report(_log(spark, root), read_table(spark, root, "gauge_samples"))
