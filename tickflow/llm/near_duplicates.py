@@ -10,8 +10,9 @@ A bucket's documents are compared with one hub instead of with each other, so th
 number of pairs grows with the bucket, not with its square. The hub is the document
 with the most company over all buckets, as the original of a group of copies has
 more in common with each copy than two copies have. Documents that their hub did
-not draw in meet another hub in the next round, until a round adds no link. Every
-link is confirmed on the full shingle sets.
+not draw in meet another hub in the next round, until a round adds no link. Then the
+few that share a bucket but not a group are compared with all others of the bucket, in
+blocks, so no link between them is lost. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from tickflow.llm.hashing import STEP, mix, shingles
 from tickflow.llm.storage import Workspace
 
 
+#: A block of documents that are compared with those of another holds about this much.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1_000_000
+
+
 @lru_cache(maxsize=4)
 def probe_orders(bins: int) -> np.ndarray:
     """For each bin, the fixed random order in which it looks for a filled bin."""
@@ -96,6 +101,53 @@ def _confirmed(width: int, percent: int):
     return run
 
 
+def _met(width: int, percent: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, strays = None, []
+        for batch in batches:
+            links = []
+            rows = zip(*(batch[x].to_pylist() for x in ("cell", "met", "node", "root", "stray")), batch["text"].cast(pa.binary()))
+            for own_cell, met, node, root, stray, text in rows:
+                if own_cell != cell:  # cells come sorted, their strays first
+                    cell, strays = own_cell, []
+                members = shingles(text.as_py(), width)
+                if not met:
+                    strays.append((node, root, members))
+                    continue
+                for other, other_root, others in strays:
+                    small, large = sorted((len(members), len(others)))
+                    if root == other_root or stray and node < other or 100 * small < percent * large:
+                        continue
+                    common = len(np.intersect1d(members, others, assume_unique=True))
+                    if 100 * common >= percent * (small + large - common):
+                        links.append((node, other))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], batch["node"].type) for k in (0, 1)], names=["a", "b"])
+
+    return run
+
+
+def _cells(entries: DataFrame, stars: DataFrame | None) -> DataFrame:
+    """Documents that must still meet because they share a bucket but not a group.
+
+    A bucket's strays are those outside the group of its best hub. They are cut into
+    blocks, and so are all of the bucket's documents; a cell is one block of each, so it
+    fits a task however large the bucket is.
+    """
+    rooted = entries.withColumn("root", F.col("node")) if stars is None else _rooted(entries, stars, "node", "root")
+    rooted = rooted.select("bucket", "node", "n_shingles", "root", "rank")
+    stray = F.col("root") != F.col("best.root")
+    best = rooted.groupBy("bucket").agg(F.max(F.struct("rank", "root")).alias("best"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    rooted = rooted.join(best.select("bucket", "best"), "bucket").select("bucket", "node", "n_shingles", "root", stray.alias("stray"))
+    blocks = lambda chosen: F.ceil(F.greatest(F.count(F.when(chosen, 1)) / BLOCK_TEXTS, F.sum(F.when(chosen, F.col("n_shingles"))) / BLOCK_SHINGLES))
+    sizes = rooted.groupBy("bucket").agg(blocks(F.col("stray")).alias("rows"), blocks(F.lit(True)).alias("columns"))
+    dealt = rooted.join(sizes, "bucket").withColumn("deal", F.xxhash64("node"))
+    cell = lambda row, column: F.xxhash64("bucket", row, column).alias("cell")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asking = dealt.filter("stray").withColumn("other", every("columns")).select(cell(F.expr("pmod(deal, rows)"), F.col("other")), F.lit(False).alias("met"), "node", "root", "stray")
+    meeting = dealt.withColumn("other", every("rows")).select(cell(F.col("other"), F.expr("pmod(deal, columns)")), F.lit(True).alias("met"), "node", "root", "stray")
+    return asking.union(meeting)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75, bands: int = 80, rows: int = 7) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union.
 
@@ -150,6 +202,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rest = _rooted(_rooted(rest, stars, "node", "root"), stars, "hub_node", "hub_root").filter("root <> hub_root")
         hubs = work.keep(rest.groupBy("bucket").agg(F.max("rank").alias("hub")))
 
+    cells = work.keep(_cells(entries, stars)).join(texts.toDF("node", "text"), "node")
+    found = work.keep(cells.repartition("cell").sortWithinPartitions("cell", "met").mapInArrow(_met(width, percent), f"a {kind}, b {kind}"))
+    if not found.isEmpty():
+        stars = connected_components(found if stars is None else found.union(stars), work)
+
     roots = sets.select("members", "node")
     roots = _rooted(roots, stars, "node", "component_id") if stars is not None else roots.withColumn("component_id", F.col("node"))
     result = signed.select("id", "n_shingles", "members").join(roots.select("members", "component_id"), "members", "left")
