@@ -136,6 +136,7 @@ class LineIndex:
         self.shards = shards
         self.work = Workspace(spark, "line-index")
         self.min_docs = min_docs
+        self.changes = 0
         self.log = spark.createDataFrame([], f"{LINES}, change long")
         self.repeated = spark.createDataFrame([], "key binary, shard int, last_id long")
         self.filters = spark.createDataFrame([], FILTER)
@@ -149,16 +150,23 @@ class LineIndex:
 
     def delete(self, ids: DataFrame) -> None:
         """Take back all lines of the documents whose ids are in the only column of ``ids``."""
-        gone = self._held().join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
-        self._change(gone.select("key", "shard", "doc_id", (-F.col("change")).alias("change")))
-
-    def _held(self) -> DataFrame:
-        return self.log.groupBy("key", "shard", "doc_id").agg(F.sum("change").alias("change")).filter("change > 0")
+        gone = self.log.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi")
+        gone = gone.groupBy("key", "shard", "doc_id").agg((-F.sum("change")).alias("change")).filter("change < 0")
+        self._change(gone)
 
     def _change(self, change: DataFrame) -> None:
-        self.log = self.log.union(self.work.keep(change))
-        counts = self._held().groupBy("key", "shard").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
-        repeated = self.work.keep(counts.filter(F.col("n_docs") >= self.min_docs).drop("n_docs"))
+        """Log a change and count anew the lines in it; all other lines keep their counts."""
+        change = self.work.keep(change)
+        self.log = self.log.union(change)
+        touched = change.select("key").distinct()
+        log = self.log.join(touched, "key", "left_semi") if self.changes else change
+        held = log.groupBy("key", "shard", "doc_id").agg(F.sum("change").alias("change")).filter("change > 0")
+        counts = held.groupBy("key", "shard").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
+        repeated = counts.filter(F.col("n_docs") >= self.min_docs).drop("n_docs")
+        if self.changes:
+            repeated = repeated.union(self.repeated.join(touched, "key", "left_anti").select(repeated.columns))
+        repeated = self.work.keep(repeated)
+        self.changes += 1
         states = self.repeated.select("shard", "key", F.lit(True).alias("was"), F.lit(False).alias("is")).union(repeated.select("shard", "key", F.lit(False), F.lit(True)))
         states = states.groupBy("shard", "key").agg(F.max("was").alias("was"), F.max("is").alias("is"))
         self.filters = self.work.keep(states.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(_updated, FILTER))
