@@ -7,7 +7,9 @@ are compared word by word along the same alignment, and the best stretch counts
 equal word as +1 and each substituted word as -1.
 
 The benchmark is a query set: it passes over the corpus in blocks of a fixed number
-of items, so its tables fit every task whatever its size, and no text is shuffled.
+of items, so its tables fit every task whatever its size, and no text is shuffled. Each
+pass of a larger benchmark is stored before the next block is read, so one block at a
+time is in memory.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.llm.hashing import STEP, mix
+from tickflow.llm.storage import Workspace
 
 #: Positions that count within a window of eleven words; each mask ignores other ones.
 MASKS = ((0, 1, 2, 5, 7, 8, 10), (0, 2, 3, 4, 7, 9, 10), (0, 1, 4, 5, 6, 8, 9))
@@ -105,14 +108,15 @@ class SeedIndex:
         return list(best.values())
 
 
-def _blocks(benchmark: DataFrame, items: int) -> Iterator[SeedIndex]:
+def _blocks(benchmark: DataFrame, items: int) -> Iterator[tuple[SeedIndex, bool]]:
+    """The benchmark's blocks, each with whether it is the last."""
     block: list[tuple[int, str]] = []
     for row in benchmark.toLocalIterator():
-        block.append((row[0], row[1]))
         if len(block) == items:
-            yield SeedIndex(block)
+            yield SeedIndex(block), False
             block = []
-    yield SeedIndex(block)
+        block.append((row[0], row[1]))
+    yield SeedIndex(block), True
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 9, block_items: int = 20_000) -> DataFrame:
@@ -128,9 +132,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """
     source = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")).filter("text is not null")
     queries = benchmark.toDF("item_id", "item_text").dropna().distinct()
-    found = None
-    for index in _blocks(queries, block_items):
+    work, found = None, None
+    for index, last in _blocks(queries, block_items):
         part = source.mapInArrow(_search(index, least), HITS)
+        if work or not last:
+            work = work or Workspace(docs.sparkSession, "overlaps")
+            part = work.keep(part)
         found = part if found is None else found.union(part)
     return found
 
@@ -148,7 +155,8 @@ def _search(index: SeedIndex, least: int):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least: int = 9, block_items: int = 20_000) -> DataFrame:
     """The documents, with all columns, that share no passage with a benchmark item; null texts stay."""
-    for index in _blocks(benchmark.toDF("item_id", "item_text").dropna().distinct(), block_items):
+    work = None
+    for index, last in _blocks(benchmark.toDF("item_id", "item_text").dropna().distinct(), block_items):
 
         def run(batches: Iterable[pa.RecordBatch], index: SeedIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -156,6 +164,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         docs = docs.mapInArrow(run, docs.schema)
+        if not last:
+            work = work or Workspace(docs.sparkSession, "decontamination")
+            docs = work.keep(docs)
     return docs
 
 
