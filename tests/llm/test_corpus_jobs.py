@@ -29,22 +29,45 @@ def table(spark, texts, source="s"):
 ODD = [None, "", " \n\t", "one", "one", prose(1, 60), prose(1, 60), "ß" * 5000 + " " + prose(2, 3000)]
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    base = prose(3, 120).split()
-    copies = [" ".join(w if (i * 37 + k) % (29 + 7 * k) else "new" for i, w in enumerate(base)) for k in range(12)]
-    texts = ODD + copies + [prose(s, 80) for s in range(10, 20)]
+def groups_by_brute_force(texts):
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for t in texts]
     group = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return sets, group
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    base = prose(3, 120).split()
+    copies = [" ".join(w if (i * 37 + k) % (29 + 7 * k) else "new" for i, w in enumerate(base)) for k in range(12)]
+    texts = ODD + copies + [prose(s, 80) for s in range(10, 20)]
+    sets, group = groups_by_brute_force(texts)
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
     assert [got[i].component_id for i in range(len(texts))] == group
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_pair_that_always_meets_a_third_document_is_linked(spark):
+    # With these bands, both texts of the pair share all their common buckets with the first text, which has more company.
+    texts = [f"{prose(1000, 200)} {own}" for own in (prose(1001, 33), f"{prose(1002, 10)} {prose(1003, 34)}", f"{prose(1002, 10)} {prose(1004, 34)}")]
+    assert groups_by_brute_force(texts)[1] == [0, 1, 1]
+    got = near_duplicates.near_duplicates(table(spark, texts), bands=8, rows=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 1}
+
+
+def test_pairs_among_many_that_share_a_passage_are_linked(spark, monkeypatch):
+    # All texts share two thirds of their words, so they meet in many buckets, but only pairs are near duplicates.
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 2)
+    texts = [f"{prose(50, 200)} {prose(60 + k // 2, 60)} {prose(100 + k, 25)}" for k in range(40)]
+    _, group = groups_by_brute_force(texts)
+    assert group == [k - k % 2 for k in range(40)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert [got[k] for k in range(40)] == group
+
+
 def test_lines_return_when_documents_are_deleted(spark):
     shared = "A line that three documents share"
     docs = table(spark, [f"{shared}\nfirst text of its own", f"  {shared.upper()}\nshort", shared, None, "", shared + "!"])
@@ -56,6 +79,22 @@ def test_lines_return_when_documents_are_deleted(spark):
     assert [kept[i].n_dropped for i in range(6)] == [1, 1, 0, 0, 0, 0] and kept[3].n_lines == 1
     index.delete(spark.createDataFrame([(2,)], "id long"))
     assert all(r.n_dropped == 0 for r in line_dedup.drop_repeated_lines(docs, lines, index).collect())
+    index.add(lines.filter("doc_id = 2"))
+    again = {r.doc_id: r.n_dropped for r in line_dedup.drop_repeated_lines(docs, lines, index).collect()}
+    assert again == {i: kept[i].n_dropped for i in range(6)}
+
+
+def test_changes_leave_the_counts_of_other_lines(spark):
+    old, new = "A line that early documents share", "A line that late documents share"
+    docs = table(spark, [old, old, old, new, new, new])
+    lines = line_dedup.document_lines(docs)
+    index = line_dedup.LineIndex(spark)
+    index.add(lines.filter("doc_id < 4"))
+    index.add(lines.filter("doc_id >= 4"))
+    dropped = lambda: {r.doc_id for r in line_dedup.drop_repeated_lines(docs, lines, index).collect() if r.n_dropped}
+    assert dropped() == {0, 1, 3, 4}
+    index.delete(spark.createDataFrame([(5,)], "id long"))
+    assert dropped() == {0, 1}
 
 
 def test_cuckoo_filter_forgets_only_removed_keys():
@@ -136,6 +175,9 @@ def test_passages_with_substituted_words_are_found(spark):
     assert set(rows) == {0, 1} and rows[0].n_matched == 30 and rows[0].first_word == 40 and rows[1].n_substituted >= 2
     clean = decontamination.drop_contaminated(docs, bench)
     assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4, 5] and clean.columns == docs.columns
+    more = bench.union(spark.createDataFrame([(10, prose(54, 90)), (11, prose(55, 30))], bench.schema))
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, more, block_items=1).collect()} == {(0, 7), (1, 7), (2, 10)}
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, more, block_items=1).collect()) == [3, 4, 5]
 
 
 def test_conversations_follow_quotations(spark):
