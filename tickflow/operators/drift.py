@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.operators.ordering import in_ranges
+from tickflow.operators.ordering import in_ranges, positions, running_totals
 from tickflow.operators.quantiles import quantile_columns
 from tickflow.operators.reports import pearson
 from tickflow.sources.schemas import MODEL_FEATURES
@@ -211,6 +211,81 @@ def jensen_shannon_drift(ds: DataFrame) -> DataFrame:
     return out.withColumn("drifted", F.coalesce(F.col("score") >= DRIFT_THRESHOLD, F.lit(False)))
 
 
+def rolling_drift(split: DataFrame, minutes: int = 10) -> DataFrame:
+    """Drift of every time slice after the training period against all training rows.
+
+    Slices start at whole multiples of ``minutes`` (UTC). One row per slice and column:
+    ``rows`` of the slice, ``score`` and ``drifted`` as in :func:`wasserstein_drift` and
+    :func:`jensen_shannon_drift`, and the slice's ``drifted_share``. A column without
+    values on either side has no score and does not drift. Rows without a time are in no slice.
+
+    The training rows are sorted once and looked up by each slice, never copied for it.
+    """
+    seconds = 60 * minutes
+    start = F.timestamp_seconds(F.floor(F.unix_timestamp("window_end_ts") / seconds) * seconds)
+    reference = F.col("split") == "train"
+    rows = split.where(reference | F.col("window_end_ts").isNotNull()).withColumn("slice_start", F.when(~reference, start))
+    slices = rows.where("slice_start is not null").groupBy("slice_start").agg(F.count("*").alias("rows"))
+    names = [*NUMERIC, *(c for c in CATEGORICAL if c != "window_end_ts")]
+    grid = slices.select("*", F.explode(F.array(*map(F.lit, names))).alias("column"))
+    scores = _slice_distances(rows).unionByName(_slice_divergences(rows))
+    out = grid.join(scores, ["slice_start", "column"], "left").withColumn("drifted", F.coalesce(F.col("score") >= DRIFT_THRESHOLD, F.lit(False)))
+    share = F.count_if("drifted").over(Window.partitionBy("slice_start")) / F.lit(float(len(names)))
+    return out.select("slice_start", "column", "rows", "score", "drifted", share.alias("drifted_share"))
+
+
+def _slice_distances(rows: DataFrame, std_floor: float = 0.001) -> DataFrame:
+    """Normed Wasserstein distance of each slice's numeric columns from the reference.
+
+    The distance is the mean gap between the quantile functions. The i-th of a slice's n
+    values y faces the reference's quantiles from (i-1)/n to i/n. Where these pass y, at
+    the share of reference values up to y, the gap changes its sign, so three values of
+    the reference's running total give the area.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in NUMERIC])
+    values = rows.select("slice_start", F.inline(pairs)).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    known = F.col("slice_start").isNull()
+    ranked = running_totals(values, ["column"], ["value", ~known], {"below": known.cast("long"), "total": F.when(known, F.col("value")).otherwise(0.0)})
+    sizes = ranked.where(known).groupBy("column").agg(F.count("*").alias("nr"), F.sum("value").alias("sum"), F.stddev_pop("value").alias("sd"))
+    placed = positions(ranked.where(~known), ["value"], ["column", "slice_start"], name="i").join(F.broadcast(sizes), "column")
+
+    reached = ranked.where(known).select("column", (F.col("below") - 1).alias("k"), F.col("value").alias("x"), (F.col("total") - F.col("value")).alias("before"))
+    for edge, place in (("a", "i"), ("b", "i + 1")):
+        placed = placed.withColumns({edge: F.expr(f"({place}) / i_count"), "k": F.expr(f"({place}) * nr div i_count")})
+        area = F.coalesce(F.col("before") / F.col("nr") + (F.col(edge) - F.col("k") / F.col("nr")) * F.col("x"), F.col("sum") / F.col("nr"))
+        placed = placed.join(reached, ["column", "k"], "left").withColumn(f"area_{edge}", area).drop("k", "x", "before")
+    turn = F.col("below") / F.col("nr")
+    low, high, y = F.col("a"), F.col("b"), F.col("value")
+    rise = F.col("area_b") - F.col("area_a")
+    gap = (
+        F.when(turn <= low, rise - y * (high - low))
+        .when(turn >= high, y * (high - low) - rise)
+        .otherwise(y * (2 * turn - low - high) + F.col("area_a") + F.col("area_b") - 2 * F.col("total") / F.col("nr"))
+    )
+    distance = F.greatest(F.sum(gap), F.lit(0.0)) / F.greatest(F.first("sd"), F.lit(std_floor))
+    return placed.groupBy("slice_start", "column").agg(distance.alias("score"))
+
+
+def _slice_divergences(rows: DataFrame) -> DataFrame:
+    """Jensen-Shannon distance of each slice's categorical columns from the reference.
+
+    Reference values that a slice lacks add their share times log 2, so only those that
+    it holds are looked up.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), _cat_text(c, rows).alias("value")) for c in CATEGORICAL if c != "window_end_ts"])
+    counts = rows.select("slice_start", F.inline(pairs)).where("value is not null").groupBy("slice_start", "column", "value").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("slice_start", "column").agg(F.sum("n").alias("size")).toDF("_slice", "_column", "size")
+    same = F.col("slice_start").eqNullSafe(F.col("_slice")) & (F.col("column") == F.col("_column"))
+    shares = counts.join(sizes, same).select("slice_start", "column", "value", (F.col("n") / F.col("size")).alias("share"))
+    reference = shares.where("slice_start is null").select("column", "value", F.col("share").alias("p"))
+    found = shares.where("slice_start is not null").withColumnRenamed("share", "q").join(reference, ["column", "value"], "left").fillna(0.0, ["p"])
+    p, q = F.col("p"), F.col("q")
+    part = F.when(p > 0, p * F.log(2 * p / (p + q))).otherwise(0.0) + q * F.log(2 * q / (p + q))
+    total = (F.sum(part) + (1 - F.sum("p")) * F.log(F.lit(2.0))) / 2
+    scores = found.groupBy("slice_start", "column").agg(F.sqrt(F.greatest(total, F.lit(0.0))).alias("score"))
+    return scores.join(reference.select("column").distinct(), "column", "left_semi")
+
+
 def dataset_drift(per_column: DataFrame, share: float = 0.5) -> DataFrame:
     """Columns ranked by drift score, the drifted share, and whether the dataset drifts."""
     total = len(NUMERIC) + len(CATEGORICAL)

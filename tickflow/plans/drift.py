@@ -13,15 +13,19 @@ from tickflow.plans import models as PM
 from tickflow.sources.tables import read_table, spike_predictions
 
 
-def datasets(spark: SparkSession, root: str) -> DataFrame:
-    """Reference (train) and current (test) rows of the model frame; the stored
-    time text is kept for the categorical view of window_end_ts."""
+def split_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The model frame split by time; the stored time text is kept for the
+    categorical view of window_end_ts."""
     raw = read_table(spark, root, "bar_features")
     feats = raw.withColumn("window_end_text", F.col("window_end_ts")).withColumn(
         "window_end_ts", parse_utc("window_end_ts", "window_end_ts")
     )
-    split = M.time_split(M.model_frame(feats, keep=("window_end_text",)))
-    return D.drift_datasets(split)
+    return M.time_split(M.model_frame(feats, keep=("window_end_text",)))
+
+
+def datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Reference (train) and current (test) rows of the model frame."""
+    return D.drift_datasets(split_rows(spark, root))
 
 
 def dataset_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +63,11 @@ def dataset_drift(spark: SparkSession, root: str) -> DataFrame:
     return D.dataset_drift(_per_column(ds))
 
 
+def rolling_drift(spark: SparkSession, root: str) -> DataFrame:
+    """When drift set in: every ten minutes after the training period against the training rows."""
+    return D.rolling_drift(split_rows(spark, root))
+
+
 def retrain_triggers(spark: SparkSession, root: str, reference_f1: float = PM.SHIPPED_LOGISTIC_F1) -> DataFrame:
     """Whether to retrain: label drift, volatility drift or an F1 drop."""
     ds = datasets(spark, root)
