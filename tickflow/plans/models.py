@@ -186,10 +186,14 @@ def train_on_split(split: DataFrame, out: str) -> DataFrame:
 def train_forecast_from_ticks(spark: SparkSession, root: str, out: str | None = None, q: float = 0.75) -> DataFrame:
     """Train both models from ticks on the volatility of the next 60 bars, which no feature overlaps.
 
-    One threshold for all products labels a bar. The labelled features are stored under
-    ``out`` beside what training writes there.
+    The labelled features are stored under ``out`` beside what training writes there.
     """
     out = out or scratch_dir(spark, "forecast")
+    return train_on_split(_forecast_split(spark, root, out, q), out)
+
+
+def _forecast_split(spark: SparkSession, root: str, out: str, q: float = 0.75) -> DataFrame:
+    """Split features with the volatility ahead as target; one threshold for all products labels a bar."""
     typed = coerce_ticks(read_tick_table(spark, root))
     targets = volatility_targets(typed).select("product_id", "window_end_ts", F.col("sigma_forward_60s").alias("sigma_future_60s"))
     features = stored(unlabeled_features(typed).drop("sigma_future_60s").join(targets, ["product_id", "window_end_ts"]), "forecast")
@@ -198,7 +202,37 @@ def train_forecast_from_ticks(spark: SparkSession, root: str, out: str | None =
     labelled = features.crossJoin(F.broadcast(tau)).select("*", label.alias("label"), F.lit("replay").alias("source"))
     write_feature_store(labelled.select(*FEATURE_COLUMNS), f"{out}/features")
     usable = read_feature_store(spark, f"{out}/features").filter("sigma_future_60s is not null")
-    return train_on_split(M.time_split(M.model_frame(usable)), out)
+    return M.time_split(M.model_frame(usable))
+
+
+def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature adds to the forecast trained from ticks."""
+    return ablate_features(_forecast_split(spark, root, scratch_dir(spark, "ablation")))
+
+
+def ablate_features(split: DataFrame) -> DataFrame:
+    """Average precision on the test rows of logistic models with all features, without each and on each alone.
+
+    All models are fitted together. A feature that a model leaves out is zero in its rows,
+    so its weight is zero. Fails if a part of the split lacks a label.
+    """
+    M.require_both_classes(split)
+    fits = {"all": set(MODEL_FEATURES)}
+    for f in MODEL_FEATURES:
+        fits |= {f"without {f}": set(MODEL_FEATURES) - {f}, f"alone {f}": {f}}
+    train = F.col("split") == "train"
+    # Less its minimum, a constant feature is exactly zero and has no part in a model.
+    low = split.where(train).agg(*[F.min(f).alias(f) for f in MODEL_FEATURES]).first()
+    rows = split.select("split", "label", *[(F.col(f) - low[f]).alias(f) for f in MODEL_FEATURES])
+    each = rows.where(train).withColumn("fit", F.explode(F.array(*map(F.lit, fits))))
+    used = {f: F.when(F.col("fit").isin([name for name, own in fits.items() if f in own]), F.col(f)).otherwise(0.0) for f in MODEL_FEATURES}
+    models = M.fit_logistic_groups(each.select("fit", "label", *[x.alias(f) for f, x in used.items()]), "fit")
+
+    pairs = F.array(*[F.struct(F.lit(name).alias("model"), model.probability().alias("score")) for name, model in models.items()])
+    scores = rows.where("split = 'test'").select("label", F.inline(pairs))
+    ap = {r.model: r.ap for r in E.average_precision(E.pr_curve(scores)).collect()}  # one row a fit
+    result = [(f, ap["all"], ap[f"without {f}"], ap[f"alone {f}"]) for f in MODEL_FEATURES]
+    return split.sparkSession.createDataFrame(result, "feature string, pr_auc_all double, pr_auc_without double, pr_auc_alone double")
 
 
 def rolling_window_cv(spark: SparkSession, root: str, blocks: int = 10, train: int = 3) -> DataFrame:
