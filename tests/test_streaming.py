@@ -11,7 +11,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators.features import FeatureConfig, build_features
+from tickflow.operators.features import FeatureConfig, build_features, dense_bars_with_returns
+from tickflow.operators.modeling import MODEL_FEATURES, LogisticModel
 from tickflow.operators.ticks import coerce_ticks
 from tickflow.sources.schemas import FEED_MESSAGE, OVERNIGHT_TICK, TICK
 from tickflow.streaming.features import LiveFeatures
@@ -19,6 +20,7 @@ from tickflow.streaming.feed import RECORD_ORDER, follow_ticks, publish_ticks, p
 from tickflow.streaming.jobs import run_feature_refresh
 from tickflow.streaming.late import BarsWithDelay
 from tickflow.streaming.live import run_live_features
+from tickflow.streaming.outcomes import ForecastOutcomes
 
 START = datetime(2026, 5, 4, 23, 58, tzinfo=timezone.utc)
 KEYS = ["product_id", "window_end_ts"]
@@ -193,3 +195,42 @@ def test_live_features_equal_a_plain_replay(spark, tmp_path, cuts):
         for second, *values in want:
             for name, value in zip(columns, values):
                 assert name is None or getattr(got[product, second], name) == pytest.approx(value, abs=1e-9), name
+
+
+def test_forecasts_are_published_and_then_judged(spark, tmp_path):
+    cuts = [0, 250, 260, 603]
+    cfg, spike_from, folder = FeatureConfig(chunk_bars=100), 0.0085, str(tmp_path / "table")
+    weights = [0.0] * 5 + [1.0, -1.0] + [0.0] * 2 + [1.0]
+    model = LogisticModel(list(MODEL_FEATURES), [0.0] * 10, [0.002] * 10, weights, -0.2, 0.55)
+    rows = some_ticks(6, 600, 700)
+    for low, high in zip(cuts, cuts[1:]):
+        land(spark, rows[low:high], TICK, str(tmp_path / "landing"))
+        stream = spark.readStream.schema(TICK).parquet(str(tmp_path / "landing"))
+        job = ForecastOutcomes(spark, folder, model, spike_from, cfg)  # a new one, as after a restart
+        job.follow(stream, f"{folder}/checkpoint", lambda batch, _: coerce_ticks(batch), finish=high == cuts[-1])
+        if high != cuts[-1]:
+            # The newest minute's forecasts are out, and their outcomes are not.
+            newest = job.feed().agg(F.max("window_end_ts")).first()[0]
+            waiting = job.outcomes().agg(F.sum("unresolved"), F.sum("scored")).first()
+            assert job.forecasts().filter(F.col("window_end_ts") == newest).count() and 50 <= waiting[0] < waiting[1]
+
+    ticks = coerce_ticks(spark.createDataFrame([tuple(r.get(f.name) for f in TICK) for r in rows], TICK))
+    returns = {}
+    for r in dense_bars_with_returns(ticks, cfg).orderBy(*KEYS).collect():
+        returns.setdefault(r.product_id, []).append((r.window_end_ts, r.return_1s))
+    want, scored = {}, set()
+    for r in build_features(ticks, cfg).collect():
+        values = [r[name] for name in MODEL_FEATURES]
+        if any(v is None or not math.isfinite(v) for v in values):
+            continue
+        scored.add((r.product_id, r.window_end_ts))
+        odds = 1 / (1 + math.exp(-(-0.2 + sum(w * v / 0.002 for w, v in zip(weights, values)))))
+        following = [x for at, x in returns[r.product_id] if timedelta() < at - r.window_end_ts <= timedelta(seconds=60) and x is not None]
+        case = (odds >= 0.55, statistics.stdev(following) >= spike_from) if len(following) >= 20 else None
+        count = want.setdefault((r.product_id, r.window_end_ts.replace(second=0)), [0] * 6)
+        count[0] += 1
+        count[[None, (True, True), (True, False), (False, True), (False, False)].index(case) + 1] += 1
+    got = {(r.product_id, r.minute): [r.scored, r.unresolved, r.hits, r.false_alarms, r.misses, r.quiet] for r in job.outcomes(drained=True).collect()}
+    assert got == want and all(sum(column) for column in zip(*want.values()))
+    published = [(r.product_id, r.window_end_ts) for r in job.forecasts().collect()]
+    assert len(published) == len(set(published)) and set(published) <= scored

@@ -40,8 +40,11 @@ class LiveFeatures:
         self.spec = grid_spec(cfg, ahead=1)
         self.progress = Snapshots(spark, f"{folder}/progress", PROGRESS)
 
-    def update(self, ticks: DataFrame, batch_id: int) -> None:
-        """Take in the typed ``ticks`` of one micro-batch."""
+    def update(self, ticks: DataFrame, batch_id: int) -> DataFrame:
+        """Take in the typed ``ticks`` of one micro-batch.
+
+        Returns the products whose features changed, each with the first chunk that did.
+        """
         chunk_of = lambda bar: F.floor(bar / F.lit(self.spec.chunk_bars)).cast("long")
         parts = B.partial_bars(ticks, self.cfg.bar_seconds, self.order)
         replace_parts(parts.withColumns({"chunk": chunk_of(F.col("bar")), "batch_id": F.lit(batch_id)}), f"{self.folder}/bars", ["chunk", "batch_id"])
@@ -60,6 +63,7 @@ class LiveFeatures:
         newest = known.agg(F.max("last_bar")).first()[0]
         if newest is not None:
             self._send(known, newest - 2, batch_id, str(batch_id))
+        return reached
 
     def follow(self, stream: DataFrame, checkpoint: str, prepare: Callable[[DataFrame, int], DataFrame], finish: bool = False) -> LiveFeatures:
         """Take in everything that ``stream`` has; ``prepare`` makes typed ticks of a batch.
