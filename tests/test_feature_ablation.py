@@ -36,6 +36,21 @@ def test_each_model_uses_only_its_features(spark):
     assert constant.pr_auc_alone == pytest.approx(label[480:].mean())
 
 
+def test_subsets_are_fitted_on_rows_read_once(spark):
+    random = np.random.default_rng(6)
+    x = random.normal(size=(400, 3))
+    label = (x[:, 0] - x[:, 1] + random.normal(size=400) > 0.5).astype(int)
+    rows = spark.createDataFrame([(int(y), *map(float, v)) for y, v in zip(label, x)], "label int, a double, b double, c double").coalesce(1)
+    subsets = {"all": "abc", "two": "ab", "one": "c"}
+    fitted = M.fit_logistic_subsets(rows, subsets, list("abc"))
+    for name, own in subsets.items():
+        expected = M.fit_logistic(rows, list(own))
+        weights = dict(zip("abc", fitted[name].weights))
+        assert [weights.pop(f) for f in own] == pytest.approx(expected.weights, rel=1e-6)
+        assert set(weights.values()) <= {0.0}
+        assert fitted[name].intercept == pytest.approx(expected.intercept, rel=1e-6)
+
+
 def test_forecast_from_ticks(spark):
     got = models.feature_ablation(spark, data_dir("sf0.01")).collect()
     assert [r.feature for r in got] == list(MODEL_FEATURES)

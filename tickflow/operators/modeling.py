@@ -7,9 +7,11 @@ curvature matrix); those are the only values that reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -254,32 +256,88 @@ def fit_logistic_groups(
     gradient = [F.sum(F.col("c") * (F.col("p") - F.col("y")) * F.col(f"z{i}")).alias(f"g{i}") for i in range(k)]
     curvature = [F.sum(F.col("v") * F.col(f"z{i}") * F.col(f"z{j}")).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
 
-    accepted = {g: (np.zeros(k), math.inf) for g in models}
-    step = {g: np.zeros(k) for g in models}
+    def sums(trial: dict[object, np.ndarray]) -> Iterator[tuple[object, float, np.ndarray, np.ndarray]]:
+        # The coefficients travel as a small table, so every pass runs the same generated code.
+        scored = data.join(per_group("_t", {g: t.tolist() for g, t in trial.items()}), group).withColumn("m", margin).withColumn("p", sigmoid(F.col("m")))
+        for r in scored.withColumn("v", F.col("c") * F.col("p") * (1 - F.col("p"))).groupBy(group).agg(loss, *gradient, *curvature).collect():
+            yield r[group], r.loss, np.array([r[f"g{i}"] for i in range(k)]), _symmetric([r[f"h{i}_{j}"] for i in range(k) for j in range(i, k)], k)
+
+    try:
+        for g, theta in _minimize(models, k, sums, C, max_iter, tol).items():
+            models[g].weights, models[g].intercept = theta[:-1].tolist(), float(theta[-1])
+        return models
+    finally:
+        data.unpersist()
+
+
+def fit_logistic_subsets(train: DataFrame, subsets: dict[str, Collection[str]], features: list[str] = MODEL_FEATURES, C: float = 1.0, max_iter: int = 50, tol: float = 1e-8) -> dict[str, LogisticModel]:
+    """Models as of :func:`fit_logistic` on all rows of ``train``, one for each of the named ``subsets`` of ``features``.
+
+    Every model has all features; those outside its subset have weight 0. A pass reads each
+    row once for all models: tasks add up their own rows, and Spark adds up the tasks' sums.
+    """
+    k = len(features) + 1
+    stats = {r.feature: r for r in standardize_stats(train, features).collect()}
+    weight = {r.label: r.weight for r in class_weights(train).collect()}
+    z = [((F.col(f) - F.lit(stats[f].mean)) / F.lit(stats[f].scale)).alias(f"z{i}") for i, f in enumerate(features)]
+    c = F.when(F.col("label") == 1, F.lit(weight.get(1, 0.0))).otherwise(F.lit(weight.get(0, 0.0)))
+    # The rows may come from a single file, so they are dealt anew over the tasks.
+    data = train.select(*z, c.alias("c"), F.col("label").cast("double").alias("y")).repartition(train.sparkSession.sparkContext.defaultParallelism).persist()
+    used = {name: np.array([f in own for f in features] + [True], float) for name, own in subsets.items()}
+    upper = np.triu_indices(k)
+    columns = [f"s{i}" for i in range(1 + k + len(upper[0]))]
+
+    def sums(trial: dict[object, np.ndarray]) -> Iterator[tuple[object, float, np.ndarray, np.ndarray]]:
+        def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros((len(trial), len(columns)))
+            for batch in batches:
+                rows, c, y = np.column_stack([batch.iloc[:, : k - 1], np.ones(len(batch))]), batch["c"].to_numpy(), batch["y"].to_numpy()
+                for i, theta in enumerate(trial.values()):
+                    m = rows @ theta
+                    p = np.exp(-np.logaddexp(0.0, -m))
+                    curvature = (rows * (c * p * (1 - p))[:, None]).T @ rows
+                    total[i] += np.concatenate([[c @ (np.logaddexp(0.0, m) - y * m)], (c * (p - y)) @ rows, curvature[upper]])
+            yield pd.DataFrame(total, columns=columns).assign(fit=list(trial))
+
+        parts = data.mapInPandas(of_task, ", ".join(f"{s} double" for s in columns) + ", fit string")
+        for r in parts.groupBy("fit").agg(*[F.sum(s).alias(s) for s in columns]).collect():
+            own, values = used[r.fit], np.array(r[1:])
+            yield r.fit, values[0], values[1 : k + 1] * own, _symmetric(values[k + 1 :], k) * np.outer(own, own)
+
     try:
-        for _ in range(max_iter):
-            # The coefficients travel as a small table, so every pass runs the same generated code.
-            trial = {g: accepted[g][0] - step[g] for g in step}
-            scored = data.join(per_group("_t", {g: t.tolist() for g, t in trial.items()}), group).withColumn("m", margin).withColumn("p", sigmoid(F.col("m")))
-            for r in scored.withColumn("v", F.col("c") * F.col("p") * (1 - F.col("p"))).groupBy(group).agg(loss, *gradient, *curvature).collect():
-                g, theta = r[group], trial[r[group]]
-                objective = 0.5 * float(theta @ theta) + C * r.loss
-                if objective > accepted[g][1] * (1 + 1e-12):
-                    step[g] = step[g] / 2
-                    continue
-                H = np.eye(k)
-                for i in range(k):
-                    for j in range(i, k):
-                        H[i, j] = H[j, i] = (i == j) + C * r[f"h{i}_{j}"]
-                accepted[g] = theta, objective
-                step[g] = np.linalg.solve(H, theta + C * np.array([r[f"g{i}"] for i in range(k)]))
-                if float(np.abs(step[g]).max()) < tol * max(1.0, float(np.abs(theta).max())):
-                    models[g].weights, models[g].intercept = (theta - step[g])[:-1].tolist(), float((theta - step[g])[-1])
-                    del step[g]
-            if not step:
-                return models
+        fitted = _minimize(subsets, k, sums, C, max_iter, tol)
     finally:
         data.unpersist()
+    means, scales = [stats[f].mean for f in features], [stats[f].scale for f in features]
+    return {name: LogisticModel(list(features), means, scales, theta[:-1].tolist(), float(theta[-1])) for name, theta in fitted.items()}
+
+
+def _symmetric(upper: Sequence[float], k: int) -> np.ndarray:
+    """The symmetric matrix with the given upper triangle, row by row."""
+    H = np.zeros((k, k))
+    H[np.triu_indices(k)] = upper
+    return H + np.triu(H, 1).T
+
+
+def _minimize(fits: Iterable, k: int, sums: Callable, C: float, max_iter: int, tol: float) -> dict[object, np.ndarray]:
+    """Coefficients of each fit by Newton steps; ``sums`` gives loss, gradient and curvature at trial coefficients."""
+    accepted = {g: (np.zeros(k), math.inf) for g in fits}
+    step = {g: np.zeros(k) for g in accepted}
+    result = {}
+    for _ in range(max_iter):
+        trial = {g: accepted[g][0] - step[g] for g in step}
+        for g, loss, gradient, curvature in sums(trial):
+            theta = trial[g]
+            objective = 0.5 * float(theta @ theta) + C * loss
+            if objective > accepted[g][1] * (1 + 1e-12):
+                step[g] = step[g] / 2
+                continue
+            accepted[g] = theta, objective
+            step[g] = np.linalg.solve(np.eye(k) + C * curvature, theta + C * gradient)
+            if float(np.abs(step[g]).max()) < tol * max(1.0, float(np.abs(theta).max())):
+                result[g] = theta - step.pop(g)
+        if not step:
+            return result
     raise RuntimeError(f"the logistic fit has not converged after {max_iter} passes for {sorted(map(str, step))}")
 
 

@@ -213,8 +213,7 @@ def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
 def ablate_features(split: DataFrame) -> DataFrame:
     """Average precision on the test rows of logistic models with all features, without each and on each alone.
 
-    All models are fitted together. A feature that a model leaves out is zero in its rows,
-    so its weight is zero. Fails if a part of the split lacks a label.
+    All models are fitted together; a feature that a model leaves out has weight zero. Fails if a part of the split lacks a label.
     """
     M.require_both_classes(split)
     fits = {"all": set(MODEL_FEATURES)}
@@ -224,12 +223,11 @@ def ablate_features(split: DataFrame) -> DataFrame:
     # Less its minimum, a constant feature is exactly zero and has no part in a model.
     low = split.where(train).agg(*[F.min(f).alias(f) for f in MODEL_FEATURES]).first()
     rows = split.select("split", "label", *[(F.col(f) - low[f]).alias(f) for f in MODEL_FEATURES])
-    each = rows.where(train).withColumn("fit", F.explode(F.array(*map(F.lit, fits))))
-    used = {f: F.when(F.col("fit").isin([name for name, own in fits.items() if f in own]), F.col(f)).otherwise(0.0) for f in MODEL_FEATURES}
-    models = M.fit_logistic_groups(each.select("fit", "label", *[x.alias(f) for f, x in used.items()]), "fit")
+    models = M.fit_logistic_subsets(rows.where(train), fits)
 
     pairs = F.array(*[F.struct(F.lit(name).alias("model"), model.probability().alias("score")) for name, model in models.items()])
-    scores = rows.where("split = 'test'").select("label", F.inline(pairs))
+    tested = rows.where("split = 'test'").repartition(split.sparkSession.sparkContext.defaultParallelism)
+    scores = stored(tested.select("label", F.inline(pairs)), "scores")
     ap = {r.model: r.ap for r in E.average_precision(E.pr_curve(scores)).collect()}  # one row a fit
     result = [(f, ap["all"], ap[f"without {f}"], ap[f"alone {f}"]) for f in MODEL_FEATURES]
     return split.sparkSession.createDataFrame(result, "feature string, pr_auc_all double, pr_auc_without double, pr_auc_alone double")
