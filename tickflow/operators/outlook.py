@@ -247,25 +247,33 @@ def rolling_price_scenario(rows: DataFrame, window: int = 300) -> DataFrame:
     prices among its last ``window`` rows (at least 3 are needed); returns are
     rebuilt between consecutive such prices."""
     d = _chunked_series(rows, window - 1)
-    w = Window.partitionBy("product_id", "chunk").orderBy("pos").rowsBetween(-(window - 1), 0)
-    d = d.select("*", F.collect_list(F.when(finite("midprice") > 0, F.col("midprice"))).over(w).alias("_px")).where("home")
-    px = F.col("_px")
-    n = F.size(px)
-    rets = F.transform(F.slice(px, 2, 1_000_000), lambda x, i: F.log(x / F.element_at(px, i + 1)))
-    d = d.where(n >= 3).withColumn("_ret", rets)
-    r = F.col("_ret")
-    k = F.size(r)
+    by = Window.partitionBy("product_id", "chunk").orderBy("pos")
+    run, before = by.rowsBetween(Window.unboundedPreceding, 0), by.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_px", F.when(finite("midprice") > 0, F.col("midprice")))
+    d = d.select("*", (F.log("_px") - F.log(F.last("_px", True).over(before))).alias("_ret"), F.last("_px", True).over(run).alias("_price"))
+    # Running totals up to each row; the returns in a frame are the difference of two of them.
+    totals = F.struct(F.count("_px").over(run).alias("n"), F.coalesce(F.sum("_ret").over(run), F.lit(0.0)).alias("s1"), F.coalesce(F.sum(F.col("_ret") * F.col("_ret")).over(run), F.lit(0.0)).alias("s2"))
+    d = d.withColumn("_t", totals)
+    priced = F.col("_px").isNotNull()
+    older = Window.partitionBy("product_id", "chunk", priced).orderBy("pos")
+    later = Window.partitionBy("product_id", "chunk").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.select("*", *[F.when(priced, F.lag("_t", m).over(older)).alias(f"_back{m}") for m in (30, 120)], F.last(F.when(priced, F.col("_t")), True).over(later).alias("_next"))
+    d = d.select(
+        "*",
+        *[F.last(f"_back{m}", True).over(run).alias(f"_from{m}") for m in (30, 120)],
+        F.lag("_next", window).over(by).alias("_first"),  # of the window's first price, whose return reaches out of it
+        (F.col("_t.n") - F.coalesce(F.lag("_t.n", window).over(by), F.lit(0))).alias("_n"),
+    )
+    d = d.where(F.col("home") & (F.col("_n") >= 3))
 
     def sig(m: int) -> Column:
-        s = F.slice(r, F.greatest(k - (m - 1), F.lit(1)), m)
-        c = F.size(s)
-        mean = F.aggregate(s, F.lit(0.0), lambda a, x: a + x) / c
-        var = F.aggregate(s, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / (c - 1)
-        std = F.when(c >= 2, F.sqrt(var)).otherwise(F.lit(0.0))
-        return mean / F.greatest(std, F.lit(1e-8))
+        c = F.least(F.col("_n") - 1, F.lit(m))
+        s1, s2 = [F.col(f"_t.{s}") - F.coalesce(F.when(F.col("_n") > m, F.col(f"_from{m}.{s}")).otherwise(F.col(f"_first.{s}")), F.lit(0.0)) for s in ("s1", "s2")]
+        var = F.greatest(s2 - s1 * s1 / c, F.lit(0.0)) / (c - 1)
+        return s1 / c / F.greatest(F.sqrt(var), F.lit(1e-8))
 
     up = up_probability(sig(30), sig(120))
-    price = F.element_at(px, -1)
+    price = F.col("_price")
     vol = finite("realized_vol_60s")
     p = clamp(F.coalesce(F.col("logistic_probability"), F.lit(0.5)))
     hour = projected_move(price, F.coalesce(vol, F.lit(0.0)), 3600, p)
