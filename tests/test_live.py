@@ -117,3 +117,8 @@ def test_live_features_match_replay(spark):
     for key, w in want.items():
         for col, v in w.items():
             assert seen[key][col] == pytest.approx(v, rel=1e-9, abs=1e-12), (key, col)
+
+
+def test_ticks_are_not_gathered_for_every_second(spark):
+    plan = live_tick_features(spark.createDataFrame(_ticks(), SCHEMA))._jdf.queryExecution().toString()
+    assert "collect_list" not in plan

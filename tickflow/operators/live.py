@@ -16,52 +16,109 @@ max - min of those mids (absolute, 0 when none); EWMA of |return| seeded with
 0. No row while fewer than 2 ticks have arrived or when either mid is not
 positive.
 
-Scale: rows are windowed per (product, hour of arrival); every hour also gets
+Scale: rows are computed per (product, hour of arrival); every hour also gets
 the preceding ``margin`` seconds of ticks and clock rows, and a small
-per-hour table carries the newest tick across hours with no ticks.
+per-hour table carries the newest tick across hours with no ticks. The ticks of
+an hour lie in arrays, of which each clock row's windows are slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.ticks import tick_midprice
+from tickflow.sources.tables import stored
 
 ALPHA = 2.0 / (15 + 1)
 BUFFER = 360
 MICROS = 1_000_000
-
-
-def _pop_std_of_log_diffs(mids: Column) -> Column:
-    # One linear pass per row: zip_with pairs neighbours, Welford's update
-    # accumulates mean and squared deviations without a second scan.
-    n = F.size(mids)
-    k = F.greatest(n - 1, F.lit(0))
-    diffs = F.zip_with(F.slice(mids, 2, k), F.slice(mids, 1, k), lambda b, a: F.log(b / a))
-    zero = F.struct(F.lit(0).cast("bigint").alias("k"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
-
-    def step(acc: Column, x: Column) -> Column:
-        c = acc["k"] + 1
-        d = x - acc["mean"]
-        mean = acc["mean"] + d / c
-        return F.struct(c.alias("k"), mean.alias("mean"), (acc["m2"] + d * (x - mean)).alias("m2"))
-
-    std = F.aggregate(diffs, zero, step, lambda acc: F.sqrt(acc["m2"] / acc["k"]))
-    return F.when(n >= 2, std).otherwise(F.lit(0.0))
-
-
-def live_tick_features(raw_ticks: DataFrame, chunk_s: int = 3600, margin_s: int = 480, window_s: int = 60) -> DataFrame:
+WINDOWS = (5, 15, 60)
+
+
+LIVE_FEATURES = (
+    "product_id string, ts timestamp, midprice double, spread_bps double, return_1s double, tick_count_5s long, tick_count_15s long, "
+    "tick_count_60s long, realized_vol_15s double, realized_vol_60s double, price_range_15s double, price_range_60s double, ewma_abs_return double"
+)
+
+
+def _per_window(function: np.ufunc, values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """``function`` over ``values[low:high]`` for each pair; 0 where that is empty."""
+    result = np.zeros(len(low))
+    full = high > low
+    if full.any():
+        ends = np.column_stack([low[full], high[full]]).ravel()
+        result[full] = function.reduceat(np.append(values, 0.0), ends)[::2]
+    return result
+
+
+@np.errstate(all="ignore")
+def _chunk_features(chunk: pa.Table, ticks: pa.Table) -> pa.Table:
+    """The rows of one chunk from its ticks and those of its margin. Numbers may be NaN, which isn't null."""
+    c = chunk.to_pylist()[0]
+    t, mid, bid, ask = [ticks[name].fill_null(0).to_numpy() for name in ("t", "midprice", "best_bid", "best_ask")]
+    order = np.lexsort((ask, bid, mid, ticks["sequence"].fill_null(-1), ticks["event"].fill_null(-1), t))
+    carry = [c["carry"]] if c["carry"] else []
+    t, mid, bid, ask = [np.concatenate([[r[name] or 0 for r in carry], v[order]]).astype(v.dtype) for name, v in (("t", t), ("midprice", mid), ("best_bid", bid), ("best_ask", ask))]
+    seconds = np.arange(c["from_s"], c["to_s"] + 1)
+    end = np.searchsorted(t, seconds * MICROS, "right")
+    positive = lambda x: ~(x <= 0)  # NaN passes, as it is greater than any number in Spark
+    ready = (end > 0) & (seconds * MICROS >= c["t2"]) & positive(mid[end - 1])
+    seconds, end = seconds[ready], end[ready]
+    now, latest = mid[end - 1], end - 1
+    second = [mid[latest[0] - 1] if latest[0] > 0 else 0.0] if len(end) else []
+    before = np.concatenate([second, now[:-1]])
+    sent = positive(before)
+    seconds, end, latest, now, before = [x[sent] for x in (seconds, end, latest, now, before)]
+
+    bid, ask = [np.where(side[latest] != 0, side[latest], now) for side in (bid, ask)]
+    change = np.log(now / before)
+    row = {"midprice": now, "spread_bps": (ask - bid) / now * 10000.0, "return_1s": change}
+    known = mid != 0
+    place = np.concatenate([[0], np.cumsum(known)])  # of each tick among those with a mid
+    mids = mid[known]
+    ratio = mids[1:] / mids[:-1]
+    undefined = np.pad(np.cumsum(np.append(0, ratio <= 0)), (0, 1), "edge")
+    changes = np.log(ratio)
+    lacks = {"return_1s": now / before <= 0}
+    for n in WINDOWS:
+        start = np.maximum(np.searchsorted(t, (seconds - n) * MICROS, "left"), end - BUFFER)
+        row[f"tick_count_{n}s"] = end - start
+        if n > 5:
+            low, high = place[start], place[end]
+            last = np.maximum(high - 1, low)
+            number = np.maximum(last - low, 1)
+            mean = _per_window(np.add, changes, low, last) / number
+            row[f"realized_vol_{n}s"] = np.sqrt(np.maximum(_per_window(np.add, changes**2, low, last) / number - mean**2, 0.0))
+            lacks[f"realized_vol_{n}s"] = undefined[last] > undefined[low]
+            row[f"price_range_{n}s"] = _per_window(np.maximum, mids, low, high) - _per_window(np.minimum, mids, low, high)
+    sizes = np.where(lacks["return_1s"], 0.0, np.abs(change)).tolist()
+    row["ewma_abs_return"] = np.array(list(accumulate(sizes, lambda old, new: ALPHA * new + (1 - ALPHA) * old, initial=0.0))[1:], float)
+
+    home = seconds >= c["home_s"]
+    columns = {name: pa.array(values[home], mask=lacks[name][home] if name in lacks else None) for name, values in row.items()}
+    columns["product_id"] = pa.array([c["product_id"]] * int(home.sum()), pa.string())
+    columns["ts"] = pa.array(seconds[home] * MICROS).cast(pa.timestamp("us", "UTC"))
+    return pa.table({field.split()[0]: columns[field.split()[0]] for field in LIVE_FEATURES.split(", ")})
+
+
+def live_tick_features(raw_ticks: DataFrame, chunk_s: int = 3600, margin_s: int = 480) -> DataFrame:
     """Per product and second of arrival time, the live dashboard features."""
     t = tick_midprice(raw_ticks).select(
         "product_id",
         F.unix_micros("ingest_ts").alias("t"),
+        F.unix_micros("event_ts").alias("event"),
+        (F.col("source_sequence") if "source_sequence" in raw_ticks.columns else F.lit(None).cast("bigint")).alias("sequence"),
         "midprice",
         "best_bid",
         "best_ask",
     )
     sec = F.ceil(F.col("t") / F.lit(MICROS)).cast("bigint")
-    t = t.withColumn("chunk", F.floor(sec / chunk_s).cast("bigint"))
+    t = stored(t.withColumn("chunk", F.floor(sec / chunk_s).cast("bigint")), "live-ticks")
 
     # Per product: arrival span and the second tick's time (rows need 2 ticks).
     first = t.groupBy("product_id").agg(F.min("t").alias("t1"), F.max("t").alias("tn"))
@@ -89,101 +146,23 @@ def live_tick_features(raw_ticks: DataFrame, chunk_s: int = 3600, margin_s: int
         F.coalesce(F.lag("last_cut", 1).over(bc), F.last("last", True).over(bc.rowsBetween(Window.unboundedPreceding, -2))),
     ).drop("last", "last_cut")
 
-    # Clock rows for each chunk and its back margin.
-    clock = chunks.select(
-        "product_id",
-        "chunk",
-        "t2",
-        "carry",
-        F.explode(
-            F.sequence(F.greatest(F.col("s1"), F.col("chunk") * chunk_s - margin_s), F.least(F.col("sn"), (F.col("chunk") + 1) * chunk_s - 1))
-        ).alias("s"),
-    ).select(
+    # Clock seconds of each chunk and its back margin.
+    chunks = chunks.where("t2 IS NOT NULL").select(
         "product_id",
         "chunk",
         "t2",
         "carry",
-        (F.col("s") * MICROS).alias("t"),
-        F.lit(1).alias("kind"),
-        (F.col("s") >= F.col("chunk") * chunk_s).alias("home"),
-        F.lit(None).cast("double").alias("midprice"),
-        F.lit(None).cast("double").alias("best_bid"),
-        F.lit(None).cast("double").alias("best_ask"),
+        F.greatest(F.col("s1"), F.col("chunk") * chunk_s - margin_s).alias("from_s"),
+        F.least(F.col("sn"), (F.col("chunk") + 1) * chunk_s - 1).alias("to_s"),
+        (F.col("chunk") * chunk_s).alias("home_s"),
     )
-    # Ticks in their chunk and copied into the next chunk's margin.
+    chunks = stored(chunks, "live-chunks")
+    # Ticks in their chunk and copied into the next chunk's margin, as far as that chunk is there.
     targets = F.array_compact(F.array(F.col("chunk"), F.when(sec >= (F.col("chunk") + 1) * chunk_s - margin_s, F.col("chunk") + 1)))
-    ticks = t.select("product_id", "t", "midprice", "best_bid", "best_ask", F.explode(targets).alias("chunk")).select(
-        "product_id",
-        "chunk",
-        F.lit(None).cast("bigint").alias("t2"),
-        F.lit(None).alias("carry"),
-        "t",
-        F.lit(0).alias("kind"),
-        F.lit(False).alias("home"),
-        "midprice",
-        "best_bid",
-        "best_ask",
-    )
-    rows = clock.unionByName(ticks.withColumn("carry", F.lit(None).cast(clock.schema["carry"].dataType)))
-
-    # One ordering key: ticks sort before the clock row of the same instant.
-    rows = rows.withColumn("o", F.col("t") * 2 + F.col("kind"))
-    w = Window.partitionBy("product_id", "chunk").orderBy("o")
-    is_tick = F.col("kind") == 0
-    tk = F.when(is_tick, F.struct("t", "midprice", "best_bid", "best_ask"))
-    prev_tick_mid = F.lag(F.when(is_tick, F.col("midprice"))).over(Window.partitionBy("product_id", "chunk", "kind").orderBy("t"))
-    rows = rows.withColumn("prev_tick_mid", F.when(is_tick, prev_tick_mid))
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    recent = w.rangeBetween(-(2 * window_s * MICROS + 1), 0)
-    rows = rows.select(
-        "*",
-        F.coalesce(F.last(tk, True).over(run), F.col("carry")).alias("latest"),
-        F.last(F.when(is_tick, F.col("prev_tick_mid")), True).over(run).alias("second_mid"),
-        F.collect_list(F.when(is_tick, F.struct(F.col("t").alias("t"), F.col("midprice").alias("m")))).over(recent).alias("arrived"),
-    ).where(F.col("kind") == 1)
-    # The newest BUFFER ticks (a negative slice start past the front would give an empty array).
-    rows = rows.withColumn("buf", F.slice("arrived", F.greatest(F.size("arrived") - BUFFER + 1, F.lit(1)), BUFFER)).drop("arrived")
-
-    mid = F.col("latest.midprice")
-    ask = F.coalesce(F.when(F.col("latest.best_ask") != 0, F.col("latest.best_ask")), mid)
-    bid = F.coalesce(F.when(F.col("latest.best_bid") != 0, F.col("latest.best_bid")), mid)
-    now = F.col("t")
-
-    def in_window(n: int) -> Column:
-        return F.filter("buf", lambda x: x["t"] >= now - n * MICROS)
-
-    def mids(n: int) -> Column:
-        return F.transform(F.filter(in_window(n), lambda x: x["m"].isNotNull() & (x["m"] != 0)), lambda x: x["m"])
-
-    ready = F.col("t2").isNotNull() & (now >= F.col("t2")) & (mid > 0)
-    c = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("ready", ready).withColumn("mid", mid)
-    rows = rows.withColumn("prev_mid", F.coalesce(F.last(F.when(F.col("ready"), F.col("mid")), True).over(c), F.col("second_mid")))
-    rows = rows.where(F.col("ready") & (F.col("prev_mid") > 0))
-    ret = F.log(F.col("mid") / F.col("prev_mid"))
-    feats = rows.select(
-        "product_id",
-        "chunk",
-        "home",
-        F.timestamp_micros("t").alias("ts"),
-        F.col("mid").alias("midprice"),
-        ((ask - bid) / F.col("mid") * 10000.0).alias("spread_bps"),
-        ret.alias("return_1s"),
-        *[F.size(in_window(n)).cast("bigint").alias(f"tick_count_{n}s") for n in (5, 15, 60)],
-        *[_pop_std_of_log_diffs(mids(n)).alias(f"realized_vol_{n}s") for n in (15, 60)],
-        *[
-            F.when(F.size(mids(n)) > 0, F.array_max(mids(n)) - F.array_min(mids(n))).otherwise(F.lit(0.0)).alias(f"price_range_{n}s")
-            for n in (15, 60)
-        ],
-        F.col("t"),
-    )
-    # EWMA seeded with 0 over emitted rows: y_k = a * sum_i (1-a)^(k-i) |r_i|.
-    f = 1.0 - ALPHA
-    ew = Window.partitionBy("product_id", "chunk").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    feats = feats.withColumn("_m", F.row_number().over(Window.partitionBy("product_id", "chunk").orderBy("t")))
-    feats = feats.withColumn("_p", F.sum(F.abs("return_1s") * F.pow(F.lit(f), -F.col("_m"))).over(ew))
-    feats = feats.withColumn("ewma_abs_return", ALPHA * F.pow(F.lit(f), F.col("_m")) * F.col("_p"))
-    return feats.where("home").drop("home", "chunk", "_m", "_p", "t")
+    ticks = t.select("product_id", "t", "event", "sequence", "midprice", "best_bid", "best_ask", F.explode(targets).alias("chunk"))
+    ticks = ticks.join(F.broadcast(chunks.select("product_id", "chunk")), ["product_id", "chunk"], "left_semi")
+    by = ["product_id", "chunk"]
+    return chunks.groupBy(*by).cogroup(ticks.groupBy(*by)).applyInArrow(lambda chunk, ticks: _chunk_features(chunk, ticks), LIVE_FEATURES)
 
 
 def score_live(features: DataFrame, model) -> DataFrame:
