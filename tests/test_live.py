@@ -8,7 +8,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tickflow.operators.live import ALPHA, BUFFER, live_tick_features
+from tickflow.operators.live import ALPHA, BUFFER, live_tick_features, score_live
+from tickflow.operators.modeling import LogisticModel
 
 START = datetime(2026, 5, 4, 0, 40, 0, 250000, tzinfo=timezone.utc)
 
@@ -122,3 +123,14 @@ def test_live_features_match_replay(spark):
 def test_ticks_are_not_gathered_for_every_second(spark):
     plan = live_tick_features(spark.createDataFrame(_ticks(), SCHEMA))._jdf.queryExecution().toString()
     assert "collect_list" not in plan
+
+
+def test_newest_of_ticks_that_arrive_together_is_scored(spark):
+    """The tick with the latest event counts, whatever the order of the rows."""
+    model = LogisticModel(["return_1s"], [0.0], [1.0], [1.0], 0.0)
+    at = lambda s: (START + timedelta(seconds=s)).isoformat(timespec="microseconds")
+    tick = lambda event, arrival, price: (at(event), at(arrival), "AAA", "ticker", price, None, None, 1.0, 1.0, 1e6, 1, 0, "{}")
+    rows = [tick(0, 1, 10.0), tick(3, 5, 30.0), tick(2, 5, 20.0), tick(1, 5, 40.0)]
+    for given in (rows, rows[::-1]):
+        got = score_live(live_tick_features(spark.createDataFrame(given, SCHEMA)), model).collect()
+        assert [r.midprice for r in got if r.ts.replace(tzinfo=timezone.utc) == START + timedelta(seconds=5)] == [30.0]
