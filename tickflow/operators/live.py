@@ -56,6 +56,15 @@ def _per_window(function: np.ufunc, values: np.ndarray, low: np.ndarray, high: n
     return result
 
 
+def _population_std(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Population std of ``values[low:high]`` for each pair, from distances to its own mean; 0 where that is empty."""
+    size = high - low
+    mean = _per_window(np.add, values, low, high) / np.maximum(size, 1)
+    end = np.cumsum(size)
+    each = values[np.arange(size.sum()) + np.repeat(low - (end - size), size)] - np.repeat(mean, size)
+    return np.sqrt(_per_window(np.add, each**2, end - size, end) / np.maximum(size, 1))
+
+
 @np.errstate(all="ignore")
 def _chunk_features(chunk: pa.Table, ticks: pa.Table) -> pa.Table:
     """The rows of one chunk from its ticks and those of its margin. Numbers may be NaN, which isn't null."""
@@ -91,9 +100,7 @@ def _chunk_features(chunk: pa.Table, ticks: pa.Table) -> pa.Table:
         if n > 5:
             low, high = place[start], place[end]
             last = np.maximum(high - 1, low)
-            number = np.maximum(last - low, 1)
-            mean = _per_window(np.add, changes, low, last) / number
-            row[f"realized_vol_{n}s"] = np.sqrt(np.maximum(_per_window(np.add, changes**2, low, last) / number - mean**2, 0.0))
+            row[f"realized_vol_{n}s"] = _population_std(changes, low, last)
             lacks[f"realized_vol_{n}s"] = undefined[last] > undefined[low]
             row[f"price_range_{n}s"] = _per_window(np.maximum, mids, low, high) - _per_window(np.minimum, mids, low, high)
     sizes = np.where(lacks["return_1s"], 0.0, np.abs(change)).tolist()
