@@ -10,6 +10,8 @@ import pytest
 
 import brute
 from conftest import data_dir
+from pyspark.sql import functions as F
+from tickflow.operators import bars
 from tickflow.operators.features import FeatureConfig, build_features
 from tickflow.operators.ticks import coerce_ticks
 from tickflow.sources.schemas import FEATURE_COLUMNS, TICK
@@ -155,3 +157,11 @@ def test_unparsable_event_time_fails(spark):
     bad = _ticks(spark, [("not a time", "X-USD", 1.0, 1.0, 1.0)])
     with pytest.raises(Exception, match="unparsable"):
         build_features(coerce_ticks(bad)).collect()
+
+
+def test_generated_bars_are_not_shuffled(spark):
+    sparse = spark.createDataFrame([("A-USD", 5, 1.0, 1.0, 1.0, 1), ("A-USD", 900, 2.0, 2.0, 2.0, 1)], "product_id string, bar long, last_price double, last_bid double, last_ask double, tick_count long")
+    dense = bars.chunked_dense_bars(sparse, bars.GridSpec(chunk_bars=300, back=100))
+    plan = dense.withColumn("before", F.lag("price").over(bars.chunk_window()))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode(sequence(")]
+    assert dense.filter("home").count() == 896

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.operators import bars
 from tickflow.operators.features import FeatureConfig, build_features, dense_bars_with_returns
 from tickflow.operators.modeling import MODEL_FEATURES, LogisticModel
 from tickflow.operators.ticks import coerce_ticks
@@ -86,6 +87,19 @@ def test_repeated_batch_changes_nothing(spark, tmp_path):
     assert table.feed().count() == table.feed().select(*KEYS).distinct().count() == table.read().count()
 
 
+def test_a_batch_reads_only_the_bars_its_windows_reach(spark, tmp_path, monkeypatch):
+    cfg, read = FeatureConfig(chunk_bars=100), []
+    begin = datetime(2026, 5, 4, tzinfo=timezone.utc)
+    rows = [{"event_ts": iso(begin + timedelta(seconds=i)), "ingest_ts": iso(begin + timedelta(seconds=i)), "product_id": "A-USD", "price": 100.0 + i % 7, "source_sequence": i, "tick_pos": 0} for i in range(450)]
+    dense_bars = bars.chunked_dense_bars
+    monkeypatch.setattr(bars, "chunked_dense_bars", lambda sparse, spec: read.append(sparse.count()) or dense_bars(sparse, spec))
+    table = LiveFeatures(spark, str(tmp_path / "table"), cfg)
+    for batch_id, part in enumerate((rows[:440], rows[440:])):
+        table.update(coerce_ticks(spark.createDataFrame([tuple(r.get(f.name) for f in TICK) for r in part], TICK)), batch_id)
+    # The 50 bars of the chunk, the 61 before it and one for everything earlier.
+    assert read == [440, 50 + 61 + 1]
+
+
 def message(number: int, received: datetime, payload) -> dict:
     return {"message_id": number, "connection_id": number % 2, "received_ts": received, "payload": payload if isinstance(payload, str) else json.dumps(payload)}
 

@@ -156,18 +156,19 @@ def chunked_dense_bars(sparse: DataFrame, spec: GridSpec) -> DataFrame:
         )
     chunks = chunks.select("product_id", "chunk", "lo", "hi", *[f"{c}_carry" for c in ("last_price", "last_bid", "last_ask")])
 
-    # Generate each chunk's bars (margins included) where the chunk row lives.
-    grid = chunks.repartition(n_parts, "product_id", "chunk").select(
-        "*",
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("lo"), F.col("chunk") * C - back),
-                F.least(F.col("hi"), F.col("chunk") * C + C - 1 + ahead),
-            )
-        ).alias("bar"),
+    # A chunk starts from a row with the values carried into it, which also knows its last bar.
+    carried = [F.col(f"{c}_carry").alias(c) for c in ("last_price", "last_bid", "last_ask")]
+    starts = chunks.select(
+        "product_id",
+        "chunk",
+        F.greatest(F.col("lo"), F.col("chunk") * C - back).alias("bar"),
+        *carried,
+        F.lit(0).cast("bigint").alias("tick_count"),
+        F.least(F.col("hi"), F.col("chunk") * C + C - 1 + ahead).alias("end"),
     )
 
     # Copy each sparse bar into its own chunk and into the neighbours whose margins hold it.
+    # Bars without a product have no values.
     home = F.col("chunk")
     targets = F.array_compact(
         F.array(
@@ -177,22 +178,35 @@ def chunked_dense_bars(sparse: DataFrame, spec: GridSpec) -> DataFrame:
         )
     )
     copies = (
-        sparse.select("product_id", "bar", "last_price", "last_bid", "last_ask", "tick_count", F.explode(targets).alias("tchunk"))
+        sparse.where("product_id IS NOT NULL")
+        .select("product_id", "bar", "last_price", "last_bid", "last_ask", "tick_count", F.explode(targets).alias("tchunk"))
         .withColumnRenamed("tchunk", "chunk")
-        .repartition(n_parts, "product_id", "chunk")
+        .withColumn("end", F.lit(None).cast("bigint"))
     )
-    dense = grid.join(copies, ["product_id", "chunk", "bar"], "left")
 
-    w = Window.partitionBy("product_id", "chunk").orderBy("bar").rowsBetween(Window.unboundedPreceding, 0)
+    # Each row stands for the bars up to the next row, generated where the chunk lives. A join
+    # with the grid would shuffle all of its bars.
+    rows = starts.unionByName(copies).repartition(n_parts, "product_id", "chunk")
+    in_order = Window.partitionBy("product_id", "chunk").orderBy("bar", F.col("end").isNull())
+    w = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select(
+        "product_id",
+        "chunk",
+        F.col("bar").alias("from"),
+        *[F.last(c, True).over(w).alias(c) for c in ("last_price", "last_bid", "last_ask")],
+        "tick_count",
+        F.when(F.max("end").over(w).isNotNull(), F.coalesce(F.lead("bar").over(in_order), F.max("end").over(w) + 1)).alias("next"),
+    )
+    dense = rows.where("next > from").select("*", F.explode(F.sequence(F.col("from"), F.col("next") - 1)).alias("bar"))
     out = dense.select(
         "product_id",
         "chunk",
         "bar",
         ((F.col("bar") >= F.col("chunk") * C) & (F.col("bar") < (F.col("chunk") + 1) * C)).alias("home"),
-        F.coalesce(F.last("last_price", True).over(w), F.col("last_price_carry")).alias("price"),
-        F.coalesce(F.last("last_bid", True).over(w), F.col("last_bid_carry")).alias("best_bid"),
-        F.coalesce(F.last("last_ask", True).over(w), F.col("last_ask_carry")).alias("best_ask"),
-        F.coalesce(F.col("tick_count"), F.lit(0)).cast("bigint").alias("tick_count"),
+        F.col("last_price").alias("price"),
+        F.col("last_bid").alias("best_bid"),
+        F.col("last_ask").alias("best_ask"),
+        F.when(F.col("bar") == F.col("from"), F.coalesce("tick_count", F.lit(0))).otherwise(0).cast("bigint").alias("tick_count"),
     )
     return with_mid_and_spread(out, "best_bid", "best_ask", "price").withColumn(
         "window_end_ts", bar_start("bar", spec.bar_seconds)

@@ -103,21 +103,22 @@ class LiveFeatures:
     def _compute(self, bars: DataFrame, reached: DataFrame) -> None:
         """Write the chunks of each product from its ``first_chunk`` on.
 
-        The chunk before is read as well, for the windows that reach back into it, and the
-        stored bar before that one stands for everything earlier.
+        The bars before it that its windows reach are read as well, and the stored bar ahead
+        of these stands for everything earlier.
         """
         first = reached.agg(F.min("first_chunk")).first()[0]
         if first is None:
             return
-        C = self.spec.chunk_bars
-        mine = join_counted(bars.filter(F.col("chunk") >= first - 1), reached, "product_id", "uses", SMALL).filter("chunk >= first_chunk - 1")
+        start = F.col("first_chunk") * self.spec.chunk_bars - self.spec.back
+        mine = join_counted(bars.filter(F.col("chunk") >= first - 1), reached, "product_id", "uses", SMALL).filter(F.col("bar") >= start)
         sparse = B.merged_bars(mine.select("product_id", "bar", *B.QUOTES, "tick_count", "rows"))
         past = join_counted(self._features().filter(F.col("chunk") >= first - 2), reached, "product_id", "uses", SMALL)
-        past = past.filter(F.col("bar") == (F.col("first_chunk") - 1) * C - 1)
-        anchor = past.select("product_id", "bar", F.col("price").alias("last_price"), F.col("best_bid").alias("last_bid"), F.col("best_ask").alias("last_ask"), F.lit(0).cast("long").alias("tick_count"), F.lit(0).cast("long").alias("rows"))
-        earlier = past.select("product_id", (F.col("chunk") - 1).alias("chunk"), "average", "return_bar", "returns")
+        anchor = past.filter(F.col("bar") == start - 1).select("product_id", "bar", F.col("price").alias("last_price"), F.col("best_bid").alias("last_bid"), F.col("best_ask").alias("last_ask"), F.lit(0).cast("long").alias("tick_count"), F.lit(0).cast("long").alias("rows"))
+        # The first return in a chunk's windows is the one after ``start``.
+        earlier = past.filter(F.col("bar") == start).select("product_id", (F.col("first_chunk") - 1).alias("chunk"), "average", "return_bar", "returns")
         dense = B.chunked_dense_bars(sparse.unionByName(anchor), self.spec)
-        features = join_counted(rolling_features(dense, self.cfg, self.spec, earlier).filter("home"), reached, "product_id", "uses", SMALL).filter("chunk >= first_chunk")
+        dense = join_counted(dense, reached, "product_id", "uses", SMALL).filter("chunk >= first_chunk").drop("first_chunk")
+        features = rolling_features(dense, self.cfg, self.spec, earlier).filter("home")
         carried = [c.split()[0] for c in CARRIED.split(", ")]
         replace_parts(features.select(*UNLABELED, *carried, "chunk", F.col("product_id").alias("product")), f"{self.folder}/features", ["chunk", "product"])
 
