@@ -11,6 +11,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.functions import parse_utc
 from tickflow.operators import bars
 from tickflow.operators.features import FeatureConfig, build_features, dense_bars_with_returns
 from tickflow.operators.modeling import MODEL_FEATURES, LogisticModel
@@ -100,6 +101,20 @@ def test_a_batch_reads_only_the_bars_its_windows_reach(spark, tmp_path, monkeypa
     assert read == [440, 50 + 61 + 1]
 
 
+def test_bars_of_a_batch_are_merged_once(spark, tmp_path, monkeypatch):
+    plans, dense_bars = [], bars.chunked_dense_bars
+    monkeypatch.setattr(bars, "chunked_dense_bars", lambda sparse, spec: plans.append(sparse._jdf.queryExecution().optimizedPlan().toString()) or dense_bars(sparse, spec))
+    ticks = spark.createDataFrame([tuple(r.get(f.name) for f in TICK) for r in some_ticks(5, 50, 100)], TICK)
+    LiveFeatures(spark, str(tmp_path / "table"), FeatureConfig(chunk_bars=100)).update(coerce_ticks(ticks), 0)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
+def test_a_time_is_parsed_once(spark):
+    text = spark.range(1).select(F.lit("2026-05-04T00:00:00Z").alias("t")).repartition(1)
+    plan = text.select(parse_utc("t").alias("parsed"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_to_timestamp(") == 1
+
+
 def message(number: int, received: datetime, payload) -> dict:
     return {"message_id": number, "connection_id": number % 2, "received_ts": received, "payload": payload if isinstance(payload, str) else json.dumps(payload)}
 

@@ -51,11 +51,9 @@ def parse_utc(c: str | Column, what: str = "timestamp") -> Column:
     silently becoming null; a null input stays null.
     """
     s = col(c)
-    ts = F.try_to_timestamp(s)
-    return F.when(
-        s.isNotNull() & ts.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparsable {what}: "), s)),
-    ).otherwise(ts).cast("timestamp")
+    unparsable = F.raise_error(F.concat(F.lit(f"unparsable {what}: "), s))
+    # In a condition, the text would be parsed a second time.
+    return F.coalesce(F.try_to_timestamp(s), F.when(s.isNotNull(), unparsable)).cast("timestamp")
 
 
 def parse_utc_lenient(c: str | Column) -> Column:

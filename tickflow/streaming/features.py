@@ -116,7 +116,8 @@ class LiveFeatures:
         anchor = past.filter(F.col("bar") == start - 1).select("product_id", "bar", F.col("price").alias("last_price"), F.col("best_bid").alias("last_bid"), F.col("best_ask").alias("last_ask"), F.lit(0).cast("long").alias("tick_count"), F.lit(0).cast("long").alias("rows"))
         # The first return in a chunk's windows is the one after ``start``.
         earlier = past.filter(F.col("bar") == start).select("product_id", (F.col("first_chunk") - 1).alias("chunk"), "average", "return_bar", "returns")
-        dense = B.chunked_dense_bars(sparse.unionByName(anchor), self.spec)
+        # The grid reads the bars several times; stored, they are merged only once.
+        dense = B.chunked_dense_bars(stored(sparse.unionByName(anchor), "bars"), self.spec)
         dense = join_counted(dense, reached, "product_id", "uses", SMALL).filter("chunk >= first_chunk").drop("first_chunk")
         features = rolling_features(dense, self.cfg, self.spec, earlier).filter("home")
         carried = [c.split()[0] for c in CARRIED.split(", ")]

@@ -7,10 +7,13 @@ a published forecast is never taken back.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions import finite
+from tickflow.functions import is_finite
 from tickflow.operators.features import FeatureConfig
 from tickflow.operators.lookups import join_counted
 from tickflow.operators.modeling import LogisticModel
@@ -60,7 +63,7 @@ class ForecastOutcomes(LiveFeatures):
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``forecast``, null where a feature is missing or not finite."""
-        known = F.forall(F.array(*[finite(c) for c in self.model.features]), lambda value: value.isNotNull())
+        known = reduce(and_, [is_finite(c) for c in self.model.features])
         rows = rows.withColumn("probability", F.when(known, self.model.probability()))
         return rows.withColumn("forecast", (F.col("probability") >= self.model.threshold).cast("int"))
 
