@@ -19,7 +19,7 @@ from tickflow.operators.ticks import coerce_ticks
 from tickflow.sources.schemas import FEED_MESSAGE, OVERNIGHT_TICK, TICK
 from tickflow.streaming.features import LiveFeatures
 from tickflow.streaming.feed import RECORD_ORDER, follow_ticks, publish_ticks, published_ticks, read_topic
-from tickflow.streaming.jobs import run_feature_refresh
+from tickflow.streaming.jobs import run_feature_refresh, run_stream_bars
 from tickflow.streaming.late import BarsWithDelay
 from tickflow.streaming.live import run_live_features
 from tickflow.streaming.outcomes import ForecastOutcomes
@@ -115,6 +115,18 @@ def test_a_time_is_parsed_once(spark):
     assert plan.count("try_to_timestamp(") == 1
 
 
+def test_open_bars_are_kept_in_the_given_number_of_parts(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = some_ticks(7, 60, 1500, late=0)
+    for low, high in ((0, 40), (40, len(rows))):
+        land(spark, rows[low:high], TICK, str(tmp_path / "landing"))
+        stream = spark.readStream.schema(TICK).parquet(str(tmp_path / "landing"))
+        run_stream_bars(stream, str(tmp_path / "bars"), str(tmp_path / "checkpoint"), partitions=3)
+    assert sorted(f.name for f in (tmp_path / "checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "3"
+    assert spark.read.parquet(str(tmp_path / "bars")).count() > 0
+
+
 def message(number: int, received: datetime, payload) -> dict:
     return {"message_id": number, "connection_id": number % 2, "received_ts": received, "payload": payload if isinstance(payload, str) else json.dumps(payload)}
 

@@ -9,6 +9,9 @@ same rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -59,6 +62,21 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return q
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """Queries started inside deal their rows, and the state they keep, into ``number`` partitions.
+
+    A query keeps the number that its checkpoint began with. None leaves the session's number.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, number or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_event_time(ticks: DataFrame) -> DataFrame:
     """Parse the tick times of a stream (a text that does not parse fails the query)."""
     return ticks.withColumn("event_ts", parse_utc("event_ts", "event_ts")).withColumn(

@@ -13,7 +13,7 @@ from tickflow.functions import not_nan, parse_utc
 from tickflow.operators.features import FeatureConfig
 from tickflow.operators.modeling import LogisticModel, model_frame
 from tickflow.operators.ticks import coerce_ticks, tick_midprice
-from tickflow.streaming import run_to_end, with_event_time
+from tickflow.streaming import run_to_end, shuffle_partitions, with_event_time
 from tickflow.streaming.features import LiveFeatures
 
 
@@ -48,10 +48,16 @@ def stream_bars(ticks: DataFrame, bar_seconds: int = 1, delay: str = "10 minutes
     )
 
 
-def run_stream_bars(ticks: DataFrame, out: str, checkpoint: str, bar_seconds: int = 1, delay: str = "10 minutes"):
-    """Append closed bars to Parquet at ``out`` (exactly once, resumable)."""
+def run_stream_bars(ticks: DataFrame, out: str, checkpoint: str, bar_seconds: int = 1, delay: str = "10 minutes", partitions: int | None = None):
+    """Append closed bars to Parquet at ``out`` (exactly once, resumable).
+
+    Open bars are kept in ``partitions`` parts, by default as many as the session's shuffles
+    have. Each part is saved after every micro-batch, however few bars it holds, so there
+    should be few more than cores unless micro-batches are large.
+    """
     bars = stream_bars(ticks, bar_seconds, delay)
-    return run_to_end(bars.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    with shuffle_partitions(ticks.sparkSession, partitions):
+        return run_to_end(bars.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
 # ------------------------------------------------------------- product status
