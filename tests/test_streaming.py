@@ -7,6 +7,7 @@ import math
 import random
 import statistics
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickflow.operators.modeling import MODEL_FEATURES, LogisticModel
 from tickflow.operators.ticks import coerce_ticks
 from tickflow.sources.schemas import FEED_MESSAGE, OVERNIGHT_TICK, TICK
 from tickflow.streaming.features import LiveFeatures
-from tickflow.streaming.feed import RECORD_ORDER, follow_ticks, publish_ticks, published_ticks, read_topic
+from tickflow.streaming.feed import RECORD_ORDER, follow_ticks, publish_ticks, published_ticks, read_topic, unseen
 from tickflow.streaming.jobs import run_feature_refresh, run_stream_bars
 from tickflow.streaming.late import BarsWithDelay
 from tickflow.streaming.live import run_live_features
@@ -173,6 +174,15 @@ def test_live_path_survives_stops_and_repeated_records(spark, tmp_path):
     same(table.read(), build_features(coerce_ticks(ticks.withColumn("ingest_ts", F.col("ingest_ts").cast("string"))), cfg, "live", RECORD_ORDER))
 
 
+def test_new_records_are_stored_once_and_old_ones_left_out(spark, tmp_path):
+    shared, seen = Path(spark.conf.get("spark.checkpoint.dir")), str(tmp_path / "seen")
+    record = lambda *numbers: spark.createDataFrame([(0, n, 0, 0, 1) for n in numbers], "published_batch long, message_id long, event_pos int, ticker_pos int, copy int")
+    before = set(shared.glob("records-*"))
+    assert unseen(spark, record(1, 2, 3), seen, 0).count() == 3
+    assert len(set(shared.glob("records-*")) - before) == 1
+    assert sorted(r.message_id for r in unseen(spark, record(2, 3, 4, 4, 5), seen, 1).collect()) == [4, 5]
+
+
 @pytest.mark.parametrize("cuts", [[0, 500], [0, 130, 131, 400, 500]])
 def test_delay_follows_arrival_not_batches(spark, tmp_path, cuts):
     rows = some_ticks(4, 497, 300, late=0.3)

@@ -16,6 +16,7 @@ from tickflow.sources.schemas import ENVELOPE
 from tickflow.sources.tables import stored
 
 ROUTES = ("malformed", "control", "heartbeat", "data")
+MESSAGE_TIMES = ("message_id", "connection_id", "received_ts", "route")
 TICK_NUMBERS = {
     "price": "price",
     "best_bid": "best_bid",
@@ -132,19 +133,19 @@ def heartbeat_reference(routed: DataFrame, timeout_s: int = 45) -> DataFrame:
 
 def message_times(messages: DataFrame) -> DataFrame:
     """``(message_id, connection_id, received_ts, route)``, all that checks of timing need."""
-    return route_messages(messages).select("message_id", "connection_id", "received_ts", "route")
+    return route_messages(messages).select(*MESSAGE_TIMES)
 
 
-def ingest_messages(messages: DataFrame, times: DataFrame, timeout_s: int = 45) -> DataFrame:
+def ingest_messages(routed: DataFrame, times: DataFrame, timeout_s: int = 45) -> DataFrame:
     """Tick records from landed messages, skipping malformed, control, heartbeat
     and heartbeat-timed-out messages.
 
-    ``times`` are the :func:`message_times` of the messages, and of earlier ones of the
-    same connections if there were any.
+    ``routed`` comes from :func:`route_messages`. ``times`` are the :func:`message_times` of
+    the messages, and of earlier ones of the same connections if there were any.
     """
     kept = heartbeat_reference(times, timeout_s).where((F.col("route") == "data") & ~F.col("timed_out"))
     kept = kept.select("message_id").distinct()  # redelivered messages are equal in all columns
-    return normalize_messages(parse_envelopes(messages.join(kept, "message_id", "left_semi")))
+    return normalize_messages(routed.join(kept, "message_id", "left_semi"))
 
 
 def feed_gaps(messages: DataFrame, timeout_s: int = 45) -> DataFrame:

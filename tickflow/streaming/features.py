@@ -121,7 +121,8 @@ class LiveFeatures:
         dense = join_counted(dense, reached, "product_id", "uses", SMALL).filter("chunk >= first_chunk").drop("first_chunk")
         features = rolling_features(dense, self.cfg, self.spec, earlier).filter("home")
         carried = [c.split()[0] for c in CARRIED.split(", ")]
-        replace_parts(features.select(*UNLABELED, *carried, "chunk", F.col("product_id").alias("product")), f"{self.folder}/features", ["chunk", "product"])
+        # Products come first, as Spark lists the folders below many others side by side, but those below few one after another.
+        replace_parts(features.select(*UNLABELED, *carried, "chunk", F.col("product_id").alias("product")), f"{self.folder}/features", ["product", "chunk"])
 
     def _send(self, known: DataFrame, limit: int, batch_id: int, part: str) -> None:
         """Write the bars up to ``limit`` that haven't been sent to the feed, and how far it now is."""

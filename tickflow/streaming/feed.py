@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickflow.operators.feed import ingest_messages, message_times
+from tickflow.operators.feed import MESSAGE_TIMES, ingest_messages, route_messages
 from tickflow.operators.features import FeatureConfig
 from tickflow.operators.ticks import coerce_ticks
 from tickflow.sources.tables import stored
@@ -26,6 +26,11 @@ TICK_RECORD = (
     "channel string, price double, best_bid double, best_ask double, best_bid_quantity double, "
     "best_ask_quantity double, volume_24h double, source_sequence bigint"
 )
+# What features need of a record. The time of arrival stays text, as ticks are typed later.
+PRICE_RECORD = (
+    "message_id bigint, event_pos int, ticker_pos int, event_ts string, ingest_ts string, product_id string, "
+    "price double, best_bid double, best_ask double"
+)
 RECORD_KEY = "published_batch long, message_id long, event_pos int, ticker_pos int, copy int"
 RECORD_ORDER = ("event_ts", "ingest_ts", "message_id", "event_pos", "ticker_pos")
 
@@ -41,16 +46,16 @@ def publish_ticks(spark: SparkSession, messages: DataFrame, folder: str) -> Stre
     connections = Snapshots(spark, f"{folder}/connections", "connection_id long, first_ts timestamp, last_ts timestamp")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        times = stored(message_times(batch), "message-times")
+        routed = stored(route_messages(batch).drop("payload"), "messages")  # payloads are parsed only here
+        times = routed.select(*MESSAGE_TIMES)
         before = connections.before(batch_id)
         known = before.select(F.lit(None).cast("long").alias("message_id"), "connection_id", F.expr("stack(2, first_ts, 'connected', last_ts, 'heartbeat') as (received_ts, route)"))
-        ticks = ingest_messages(batch, times.unionByName(known.filter("received_ts is not null")))
+        ticks = ingest_messages(routed, times.unionByName(known.filter("received_ts is not null")))
         copies = Window.partitionBy("message_id", "event_pos", "ticker_pos").orderBy("event_ts")
-        ticks = ticks.withColumns({"published_batch": F.lit(batch_id), "copy": F.row_number().over(copies)})
+        ticks = stored(ticks.withColumns({"published_batch": F.lit(batch_id), "copy": F.row_number().over(copies)}), "ticks")
         topic_records(ticks).write.mode("overwrite").json(f"{folder}/topic/batch_id={batch_id}")
-        archived = read_topic(spark, f"{folder}/topic/batch_id={batch_id}").drop("published_batch", "copy")
         buckets = {"event_date": F.substring("event_ts", 1, 10), "archived_product_id": F.col("product_id"), "batch_id": F.lit(batch_id)}
-        replace_parts(archived.withColumns(buckets), f"{folder}/archive", list(buckets), "json")
+        replace_parts(ticks.drop("published_batch", "copy").withColumns(buckets), f"{folder}/archive", list(buckets), "json")
 
         seen = times.groupBy("connection_id").agg(F.min("received_ts").alias("first_ts"), F.max(F.when(F.col("route") == "heartbeat", F.col("received_ts"))).alias("last_ts"))
         connections.write(before.union(seen).groupBy("connection_id").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")), batch_id)
@@ -75,13 +80,17 @@ def unseen(spark: SparkSession, records: DataFrame, folder: str, batch_id: int)
     Only keys of the same published batches are looked up, however long the topic is.
     """
     keys = [field.split()[0] for field in RECORD_KEY.split(", ")]
-    records = stored(records.dropDuplicates(keys), "records")
+    records = stored(records, "records")
+    # Records come twice only after a restart. The keys alone show it, so the records mostly stay where they are.
+    if records.count() > records.select(*keys).distinct().count():
+        records = stored(records.dropDuplicates(keys), "records")
     batches = [row[0] for row in records.select("published_batch").distinct().collect()]  # as many as there are new files
     had = read_if_there(spark, folder, f"{RECORD_KEY}, batch_id long")
     had = had.filter(F.col("published_batch").isin(batches) & (F.col("batch_id") < batch_id))
-    fresh = stored(records.join(had, keys, "left_anti"), "records")
-    replace_parts(fresh.select(*keys, F.lit(batch_id).alias("batch_id")), folder, ["published_batch", "batch_id"])
-    return fresh
+    if not had.isEmpty():
+        records = stored(records.join(had, keys, "left_anti"), "records")
+    replace_parts(records.select(*keys, F.lit(batch_id).alias("batch_id")), folder, ["published_batch", "batch_id"])
+    return records
 
 
 def follow_ticks(spark: SparkSession, folder: str, cfg: FeatureConfig = FeatureConfig(), fmt: str = "json", finish: bool = False, **options) -> LiveFeatures:
@@ -92,11 +101,10 @@ def follow_ticks(spark: SparkSession, folder: str, cfg: FeatureConfig = FeatureC
     ``finish`` also closes the last bars, when no more ticks are to come.
     """
     options = options or {"path": f"{folder}/topic", "maxFilesPerTrigger": 100}
-    records = topic_source(spark, f"{TICK_RECORD}, published_batch long, copy int", fmt, **options)
+    records = topic_source(spark, f"{PRICE_RECORD}, published_batch long, copy int", fmt, **options)
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        ticks = unseen(spark, batch, f"{folder}/seen", batch_id)
-        return coerce_ticks(ticks.withColumn("ingest_ts", F.col("ingest_ts").cast("string")))
+        return coerce_ticks(unseen(spark, batch, f"{folder}/seen", batch_id))
 
     table = LiveFeatures(spark, f"{folder}/features", cfg, RECORD_ORDER)
     return table.follow(records, f"{folder}/checkpoint-features", prepare, finish)
